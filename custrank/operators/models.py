@@ -116,7 +116,7 @@ class ModelPaths:
 
     @property
     def done(self) -> str:
-        return f"{self.root}/_COMPLETE"
+        return f"{self.root}/run_metadata"
 
 
 def save_models(spark: SparkSession, paths: ModelPaths, value: GBTRegressionModel, propensity: PropensityModel,
@@ -142,7 +142,7 @@ def load_models(spark: SparkSession, paths: ModelPaths) -> tuple[GBTRegressionMo
 
 
 def models_saved(spark: SparkSession, paths: ModelPaths) -> bool:
-    return path_exists(spark, paths.done)
+    return path_exists(spark, f"{paths.done}/_SUCCESS")
 
 
 def permutation_importance(
