@@ -18,7 +18,7 @@ def test_account_current_keeps_a_latest_version(spark, odd_folder):
     joined = current.join(latest, "account_id")
     assert joined.where(F.col("updated_at") != F.col("m")).count() == 0
     # Every kept row is an actual version from the export.
-    assert current.join(raw, list(current.columns), "left_anti").count() == 0
+    assert current.subtract(raw.select(*current.columns)).count() == 0
 
 
 def test_older_version_never_replaces_newer(spark):
