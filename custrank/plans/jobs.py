@@ -522,3 +522,13 @@ def artifact_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_explorer_session(spark: SparkSession, folder: str) -> DataFrame:
     return runs.lead_explorer_session(_inputs(spark, folder))
+
+
+def recent_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest 48 months of the monthly activity table, oldest first."""
+    return seas.recent_months(seas.seasonality_monthly(_inputs(spark, folder).clean))
+
+
+def methodology_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset counts and excluded columns as a JSON document."""
+    return runs.methodology_document(runs.RunArtifacts(_model_run(spark, folder)))

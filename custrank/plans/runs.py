@@ -27,7 +27,7 @@ from custrank.operators.models import permutation_importance
 from custrank.operators.risk import top_k
 from custrank.operators.scoring import fallback_reasons
 from custrank.plans.inputs import RankingInputs
-from custrank.plans.modeling import ModelRun
+from custrank.plans.modeling import ModelRun, default_model_root
 
 # Bounded samples of row-level tables carried inside documents.
 PREDICTION_SAMPLE_ROWS = 40
@@ -320,17 +320,21 @@ def _summary(spark, written: list[tuple[str, str, int]]) -> DataFrame:
     return spark.createDataFrame(written, "artifact string, path string, rows bigint")
 
 
-def ranking_run(inputs: RankingInputs, out: str) -> DataFrame:
+def ranking_run(inputs: RankingInputs, out: str, model_root: str | None = None) -> DataFrame:
     """Raw exports -> features, models, held-out evaluation, scores, risk, diagnostics,
-    seasonality, importance, drivers and documents, all written under ``out``."""
+    seasonality, importance, drivers and documents, all written under ``out``.
+
+    Models are fitted into ``model_root`` (default: the model folder keyed by the
+    input folder and configuration) unless that folder already holds them."""
     spark = inputs.spark
     stage = feature_stage(inputs, f"{out}/features")
     staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw)
     staged.__dict__["clean"] = spark.read.parquet(f"{out}/features/transactions_clean")
     staged.__dict__["training_features"] = stage.training
     staged.__dict__["scoring_features"] = stage.scoring
-    run = ModelRun(staged, model_root=f"{out}/models")
-    written = [("run_metadata", f"{out}/features/run_metadata", stage.metadata.count())]
+    run = ModelRun(staged, model_root=model_root or default_model_root(inputs))
+    written = [("models", run.ensure_saved().root, 1)]
+    written += [("run_metadata", f"{out}/features/run_metadata", stage.metadata.count())]
     written += _write_tables(
         {"holdout_predictions": run.holdout_predictions, "lead_scores": run.batch_scores}, out
     )
@@ -361,14 +365,14 @@ def ranking_run(inputs: RankingInputs, out: str) -> DataFrame:
     return _summary(spark, written)
 
 
-def artifact_refresh(inputs: RankingInputs, out: str) -> DataFrame:
+def artifact_refresh(inputs: RankingInputs, out: str, model_root: str | None = None) -> DataFrame:
     """Rebuild comparison, residuals, risk, scenarios, seasonality and documents from the
     predictions, scores and models saved under ``out`` (no retraining)."""
     spark = inputs.spark
     staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw)
     staged.__dict__["training_features"] = spark.read.parquet(f"{out}/features/training_features")
     staged.__dict__["scoring_features"] = spark.read.parquet(f"{out}/features/scoring_features")
-    run = ModelRun(staged, model_root=f"{out}/models")
+    run = ModelRun(staged, model_root=model_root or default_model_root(inputs))
     artifacts = RunArtifacts(
         run, predictions=spark.read.parquet(f"{out}/holdout_predictions"), scores=spark.read.parquet(f"{out}/lead_scores")
     )
