@@ -17,21 +17,20 @@ PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _timestamp_part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_TEXT, group).cast("int")
+def _field(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
 
 
 def parse_export_timestamp(text: Column) -> Column:
-    """Exported timestamp text to timestamp_ntz; other text, or an impossible date, is null."""
-    has_time = F.regexp_extract(text, TIMESTAMP_TEXT, 4) != ""
-    time_part = lambda group: F.when(has_time, _timestamp_part(text, group)).otherwise(F.lit(0))
+    """Exported timestamp text to timestamp_ntz; other text, or an impossible date, is null.
+
+    One regular expression validates the shape; the fields then sit at fixed
+    offsets, so they are cut out with plain substrings.
+    """
+    has_time = F.length(text) > 10
+    clock = lambda start: F.when(has_time, _field(text, start, 2)).otherwise(F.lit(0))
     parsed = F.try_make_timestamp_ntz(
-        _timestamp_part(text, 1),
-        _timestamp_part(text, 2),
-        _timestamp_part(text, 3),
-        time_part(5),
-        time_part(6),
-        time_part(7),
+        _field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2), clock(12), clock(15), clock(18)
     )
     return F.when(text.rlike(TIMESTAMP_TEXT), parsed)
 
