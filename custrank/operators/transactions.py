@@ -130,6 +130,31 @@ def clean_transactions(history: DataFrame, recent: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_COLUMNS)
 
 
+def export_time_between(df: DataFrame, start: dt.date, end: dt.date) -> F.Column:
+    """A predicate on an export's raw date column that every row with start < time <= end
+    (both days taken as midnight) passes.
+
+    For a typed column it is the window itself. For exported text it bounds the
+    text: valid text begins with the ISO day, so text order follows time order.
+    Either way it is a plain comparison on a scanned column, which Catalyst
+    pushes into the parquet reader so row groups outside the window are
+    skipped. It only prunes; the exact typed window is applied afterwards.
+    """
+    column = F.col("transaction_date")
+    if dict(df.dtypes)["transaction_date"] == "string":
+        return (column >= F.lit(start.isoformat())) & (column < F.lit((end + dt.timedelta(days=1)).isoformat()))
+    return (column > _midnight(start)) & (column <= _midnight(end))
+
+
+def clean_between(history: DataFrame, recent: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``clean_transactions`` restricted at the scans to rows that may lie in (start, end]."""
+    history, recent = with_date_column(history), with_date_column(recent)
+    return clean_transactions(
+        history.where(export_time_between(history, start, end)),
+        recent.where(export_time_between(recent, start, end)),
+    )
+
+
 def quarantine_transactions(history: DataFrame, recent: DataFrame) -> DataFrame:
     """Every row the cleaning step rejects, with the first rule it fails."""
     typed = typed_transactions(history, recent).withColumn("reason", rejection_reason())

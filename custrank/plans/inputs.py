@@ -1,8 +1,15 @@
-"""Lazily built, shared inputs of one run over one delivery folder.
+"""Shared inputs of one run over one delivery folder.
 
-Each property is a lazy DataFrame built once per ``RankingInputs``; only the
-snapshot dates are resolved eagerly (a single one-row job) so that every
-window predicate downstream is a literal Catalyst can push into the scans.
+Each property is built once per ``RankingInputs``. The snapshot dates are
+resolved eagerly (a single one-row job) so that every window predicate
+downstream is a literal Catalyst can push into the scans.
+
+The two per-customer feature tables and the activity lead scores feed many
+passes (metrics, ranks, medians, encodings). With ``materialize`` set (the
+default) each is written once to the shared scratch folder on first use, so
+those passes read one small per-customer table instead of re-aggregating the
+transaction exports each time. A caller that writes these tables itself
+passes ``materialize=False``.
 """
 
 from __future__ import annotations
@@ -15,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from custrank.config import DEFAULT_CONFIG, RankingConfig
 from custrank.operators.features import customer_features, distinct_profiles
 from custrank.operators.scoring import activity_predictions, lead_scores
-from custrank.operators.transactions import clean_transactions, resolve_snapshots
+from custrank.operators.transactions import clean_between, clean_transactions, resolve_snapshots
+from custrank.session import materialize
 from custrank.sources.tables import RawTables, load_raw_tables
 
 
@@ -26,6 +34,8 @@ class RankingInputs:
         folder: str | None = None,
         config: RankingConfig = DEFAULT_CONFIG,
         raw: RawTables | None = None,
+        materialize: bool = True,
+        clean: DataFrame | None = None,
     ):
         if raw is None and folder is None:
             raise ValueError("give a folder or raw tables")
@@ -33,9 +43,17 @@ class RankingInputs:
         self.folder = folder
         self.config = config
         self.raw = raw if raw is not None else load_raw_tables(spark, folder)
+        self.materialize = materialize
+        self._written_clean = clean
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.materialize else df
 
     @cached_property
     def clean(self) -> DataFrame:
+        """Cleaned transactions: the written table when one was given, else built from the exports."""
+        if self._written_clean is not None:
+            return self._written_clean
         return clean_transactions(self.raw.history, self.raw.recent)
 
     @cached_property
@@ -50,33 +68,46 @@ class RankingInputs:
     def training_snapshot(self) -> dt.date | None:
         return self.snapshots[1]
 
+    def clean_around(self, snapshot: dt.date | None, after_days: int = 0) -> DataFrame:
+        """Cleaned transactions that may lie in (snapshot - lookback, snapshot + after_days],
+        pruned at the scans (see ``export_time_between``); all of them without a snapshot.
+
+        A written cleaned table has typed times, so the exact window filters reach
+        its scan directly and it is used as it is."""
+        if snapshot is None or self._written_clean is not None:
+            return self.clean
+        start = snapshot - dt.timedelta(days=self.config.lookback_days)
+        return clean_between(self.raw.history, self.raw.recent, start, snapshot + dt.timedelta(days=after_days))
+
     @cached_property
     def profiles(self) -> DataFrame:
         return distinct_profiles(self.raw.customers)
 
     @cached_property
     def training_features(self) -> DataFrame:
-        return customer_features(
+        features = customer_features(
             self.raw.customers,
             self.raw.accounts,
-            self.clean,
+            self.clean_around(self.training_snapshot, self.config.horizon_days),
             self.training_snapshot,
             with_target=True,
             config=self.config,
         )
+        return self._shared(features, "training_features")
 
     @cached_property
     def scoring_features(self) -> DataFrame:
-        return customer_features(
+        features = customer_features(
             self.raw.customers,
             self.raw.accounts,
-            self.clean,
+            self.clean_around(self.scoring_snapshot),
             self.scoring_snapshot,
             with_target=False,
             config=self.config,
         )
+        return self._shared(features, "scoring_features")
 
     @cached_property
     def activity_lead_scores(self) -> DataFrame:
         """Lead scores of current customers from the rule-based activity predictions."""
-        return lead_scores(activity_predictions(self.scoring_features), self.config)
+        return self._shared(lead_scores(activity_predictions(self.scoring_features), self.config), "lead_scores")

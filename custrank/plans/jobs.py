@@ -37,7 +37,7 @@ from custrank.plans import runs
 from custrank.plans.evaluation import activity_evaluation_frame
 from custrank.plans.inputs import RankingInputs
 from custrank.plans.modeling import ModelRun
-from custrank.session import scratch_path
+from custrank.session import materialize, scratch_path
 from custrank.streaming import feed
 
 
@@ -46,9 +46,7 @@ def _inputs(spark: SparkSession, folder: str) -> RankingInputs:
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, name)
 
 
 # ---- transactions and features -------------------------------------------------
@@ -268,7 +266,7 @@ def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lead_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_inputs(spark, folder).activity_lead_scores, spark, "lead_scores")
+    return _inputs(spark, folder).activity_lead_scores
 
 
 def fallback_reasons(spark: SparkSession, folder: str) -> DataFrame:

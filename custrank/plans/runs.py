@@ -48,8 +48,7 @@ def feature_stage(inputs: RankingInputs, out: str) -> FeatureStage:
     spark = inputs.spark
     inputs.clean.write.mode("errorifexists").parquet(f"{out}/transactions_clean")
     clean = spark.read.parquet(f"{out}/transactions_clean")
-    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw)
-    staged.__dict__["clean"] = clean
+    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw, materialize=False, clean=clean)
     staged.training_features.write.mode("errorifexists").parquet(f"{out}/training_features")
     staged.scoring_features.write.mode("errorifexists").parquet(f"{out}/scoring_features")
     training = spark.read.parquet(f"{out}/training_features")
@@ -328,8 +327,8 @@ def ranking_run(inputs: RankingInputs, out: str, model_root: str | None = None)
     input folder and configuration) unless that folder already holds them."""
     spark = inputs.spark
     stage = feature_stage(inputs, f"{out}/features")
-    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw)
-    staged.__dict__["clean"] = spark.read.parquet(f"{out}/features/transactions_clean")
+    clean = spark.read.parquet(f"{out}/features/transactions_clean")
+    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw, clean=clean)
     staged.__dict__["training_features"] = stage.training
     staged.__dict__["scoring_features"] = stage.scoring
     run = ModelRun(staged, model_root=model_root or default_model_root(inputs))

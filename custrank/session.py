@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,5 +53,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/custrank/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as parquet under a fresh scratch folder and return the table read back.
+
+    Used where one plan feeds several passes: later passes read the written
+    columns (pruned to what each needs) instead of recomputing the plan from
+    the raw exports, and a lost executor costs a re-read, not a recompute.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

@@ -122,6 +122,31 @@ def test_window_edges(spark):
     assert row.txn_count_365 == 2 and row.credit_txn_count_365 == 2 and row.active_days_365 == 2
 
 
+def test_scan_pruning_keeps_every_window_row(spark):
+    start, end = dt.date(2023, 1, 31), dt.date(2024, 1, 31)
+    texts = [
+        "2023-01-31", "2023-01-31 00:00:00", "2023-01-31 00:00:01", "2023-06-15 12:00:00", "2024-01-31",
+        "2024-01-31 00:00:00", "2024-01-31 00:00:01", "2024-02-01", "2022-12-31 23:59:59",
+        "31/12/2023", "unknown", "", None, "2023-02-30 10:00:00",
+    ]
+    history = spark.createDataFrame(
+        [(f"h{i}", "c", t, "1.0", "Credit", "Completed", "web", None) for i, t in enumerate(texts)],
+        "transaction_id string, customer_id string, transaction_date string, amount string, "
+        "transaction_type string, transaction_status string, channel string, narration string",
+    )
+    times = [dt.datetime(2023, 1, 31), dt.datetime(2023, 1, 31, 0, 0, 0, 1), dt.datetime(2024, 1, 31),
+             dt.datetime(2024, 1, 31, 0, 0, 0, 1), None]
+    recent = spark.createDataFrame(
+        [(f"r{i}", "c", t, 2.0, "Debit", "Completed", "web", None, t) for i, t in enumerate(times)],
+        "transaction_id string, customer_id string, transaction_date timestamp_ntz, amount double, "
+        "transaction_type string, transaction_status string, channel string, narration string, ingested_at timestamp_ntz",
+    )
+    expected = tx.window_rows(tx.clean_transactions(history, recent), start, end)
+    pruned = tx.window_rows(tx.clean_between(history, recent, start, end), start, end)
+    ids = lambda df: sorted(r.transaction_id for r in df.collect())
+    assert ids(pruned) == ids(expected) == ["h2", "h3", "h4", "h5", "r1", "r2"]
+
+
 def test_export_text_parsing(spark):
     texts = ["2020-02-29 10:11:12", "2020-03-01", "2021-02-29", "31/12/2020", "unknown", "", None, "0000-00-00 00:00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
