@@ -190,6 +190,20 @@ def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return _written(scoring.batch_scores, spark, "lead_scores")
 
 
+def trained_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard of the expected-value ranker and its three baselines, computed on the
+    held-out predictions of the trained models (trained once per folder, then loaded)."""
+    predictions = _written(_model_run(spark, folder).holdout_predictions, spark, "holdout_predictions")
+    return leaderboard_of(predictions)
+
+
+def prediction_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The first held-out prediction rows by customer id: the bounded sample the forecast
+    document carries (the full table is ``holdout_predictions``)."""
+    predictions = _model_run(spark, folder).holdout_predictions
+    return predictions.orderBy("customer_id").limit(runs.PREDICTION_SAMPLE_ROWS)
+
+
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     run = _model_run(spark, folder)
     config = run.config
