@@ -213,3 +213,16 @@ def _city_config():
     from custrank.config import DEFAULT_CONFIG
 
     return replace(DEFAULT_CONFIG, categorical_features=("city",))
+
+
+def test_write_documents_one_file_each(spark, tmp_path):
+    from custrank.operators import documents as docs
+
+    counts = spark.createDataFrame([("Hot", 2), ("Cold", 1)], "k string, n int")
+    first = docs.document(spark, "first", {"counts": docs.map_section(counts, "k", "n")})
+    second = docs.document(spark, "second", {"top": docs.rows_section(counts, ["k"], 1)})
+    paths = docs.write_documents(first.unionByName(second), str(tmp_path))
+    assert sorted(p.rsplit("/", 1)[-1] for p in paths) == ["first.json", "second.json"]
+    text = {p.rsplit("/", 1)[-1]: spark.read.text(p).collect() for p in paths}
+    assert [r.value for r in text["first.json"]] == ['{"counts":{"Cold":1,"Hot":2}}']
+    assert [r.value for r in text["second.json"]] == ['{"top":[{"k":"Cold","n":1}]}']
