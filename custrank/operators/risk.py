@@ -60,12 +60,17 @@ def risk_signals(
     *,
     ordered: bool = True,
 ) -> DataFrame:
-    """Scores left-joined to features and fallback reasons -> composite risk, confidence, class, alert."""
-    side = features.select("customer_id", "recency_days", "active_account_count", "risk_score")
+    """Scores left-joined to features and fallback reasons -> composite risk, confidence, class, alert.
+
+    A feature table that already carries ``fallback_reasons`` supplies them in
+    the same join; a separate ``reasons`` table is joined on its own.
+    """
+    carried = ["fallback_reasons"] if "fallback_reasons" in features.columns and reasons is None else []
+    side = features.select("customer_id", "recency_days", "active_account_count", "risk_score", *carried)
     joined = scores.join(side, "customer_id", "left")
     if reasons is not None:
         joined = joined.join(reasons.select("customer_id", "fallback_reasons"), "customer_id", "left")
-    else:
+    elif not carried:
         joined = joined.withColumn("fallback_reasons", F.lit(None).cast("string"))
     parts = risk_components(joined, config)
     total = (

@@ -70,8 +70,9 @@ FALLBACK_RULES = (
 )
 
 
-def fallback_reasons(features: DataFrame, config: RankingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Ordered '; '-joined reasons why a score may be unreliable, or 'no_issue_detected'."""
+def fallback_reason_column(config: RankingConfig = DEFAULT_CONFIG) -> Column:
+    """Ordered '; '-joined reasons why a score may be unreliable, or 'no_issue_detected',
+    from the columns of a feature row."""
     income = F.col("annual_income")
     risk = F.col("risk_score")
     reasons = [
@@ -84,7 +85,9 @@ def fallback_reasons(features: DataFrame, config: RankingConfig = DEFAULT_CONFIG
         ),
     ]
     joined = F.concat_ws("; ", *reasons)
-    return features.select(
-        "customer_id",
-        F.when(joined == "", F.lit("no_issue_detected")).otherwise(joined).alias("fallback_reasons"),
-    )
+    return F.when(joined == "", F.lit("no_issue_detected")).otherwise(joined)
+
+
+def fallback_reasons(features: DataFrame, config: RankingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(customer_id, fallback_reasons) per feature row."""
+    return features.select("customer_id", fallback_reason_column(config).alias("fallback_reasons"))

@@ -32,6 +32,7 @@ from custrank.operators import transactions as tx
 from custrank.operators import upsert as ups
 from custrank.operators.leaderboard import model_leaderboard as leaderboard_of
 from custrank.operators.models import permutation_importance as importance_of
+from custrank.operators.scoring import fallback_reason_column
 from custrank.operators.scoring import fallback_reasons as fallback_of
 from custrank.plans import runs
 from custrank.plans.evaluation import activity_evaluation_frame
@@ -288,9 +289,8 @@ def fallback_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _risk(inputs: RankingInputs) -> DataFrame:
-    return rsk.risk_signals(
-        inputs.activity_lead_scores, inputs.scoring_features, fallback_of(inputs.scoring_features), inputs.config
-    )
+    features = inputs.scoring_features.withColumn("fallback_reasons", fallback_reason_column(inputs.config))
+    return rsk.risk_signals(inputs.activity_lead_scores, features, config=inputs.config)
 
 
 def risk_signals(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from custrank.operators import seasonality as seas
 from custrank.operators.leaderboard import model_leaderboard
 from custrank.operators.models import permutation_importance
 from custrank.operators.risk import top_k
-from custrank.operators.scoring import fallback_reasons
+from custrank.operators.scoring import fallback_reason_column, fallback_reasons
 from custrank.plans.inputs import RankingInputs
 from custrank.plans.modeling import ModelRun, default_model_root
 
@@ -139,7 +139,8 @@ class RunArtifacts:
 
     @cached_property
     def risk(self) -> DataFrame:
-        return rsk.risk_signals(self.scores, self.features, self.reasons, self.inputs.config)
+        features = self.features.withColumn("fallback_reasons", fallback_reason_column(self.inputs.config))
+        return rsk.risk_signals(self.scores, features, config=self.inputs.config)
 
     @cached_property
     def leaderboard(self) -> DataFrame:
