@@ -181,6 +181,35 @@ def resolve_snapshots(clean: DataFrame, lookback_days: int = 365) -> tuple[dt.da
     return row["scoring_snapshot"], row["training_snapshot"]
 
 
+def export_time_from(df: DataFrame, day: dt.date) -> F.Column:
+    """A predicate on an export's raw date column that every row timed on or after ``day`` passes
+    (a plain comparison that reaches the parquet scan, as in ``export_time_between``)."""
+    column = F.col("transaction_date")
+    if dict(df.dtypes)["transaction_date"] == "string":
+        return column >= F.lit(day.isoformat())
+    return column >= _midnight(day)
+
+
+def snapshots_from_exports(
+    history: DataFrame, recent: DataFrame, lookback_days: int = 365
+) -> tuple[dt.date | None, dt.date | None]:
+    """The same (scoring, training) dates as ``resolve_snapshots`` over the cleaned union, read
+    with less of the history: the latest cleaned feed row comes first (a typed scan of the
+    feed), and only history rows from that day on can be later, so the history scan is
+    bounded from below by a pushed predicate before any text is parsed."""
+    history, recent = with_date_column(history), with_date_column(recent)
+    empty_history = history.where(F.lit(False))
+    latest = clean_transactions(empty_history, recent).agg(F.max("transaction_date")).first()[0]
+    if latest is not None:
+        history = history.where(export_time_from(history, latest.date()))
+    history_latest = clean_transactions(history, recent.where(F.lit(False))).agg(F.max("transaction_date")).first()[0]
+    times = [t for t in (latest, history_latest) if t is not None]
+    if not times:
+        return None, None
+    scoring = max(times).date()
+    return scoring, scoring - dt.timedelta(days=lookback_days)
+
+
 def _midnight(day: dt.date) -> F.Column:
     return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
 

@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from custrank.config import DEFAULT_CONFIG, RankingConfig
 from custrank.operators.features import customer_features, distinct_profiles
 from custrank.operators.scoring import activity_predictions, lead_scores
-from custrank.operators.transactions import clean_between, clean_transactions, resolve_snapshots
+from custrank.operators.transactions import (
+    clean_between,
+    clean_transactions,
+    resolve_snapshots,
+    snapshots_from_exports,
+)
 from custrank.session import materialize
 from custrank.sources.tables import RawTables, load_raw_tables
 
@@ -58,7 +63,9 @@ class RankingInputs:
 
     @cached_property
     def snapshots(self) -> tuple[dt.date | None, dt.date | None]:
-        return resolve_snapshots(self.clean, self.config.lookback_days)
+        if self._written_clean is not None:
+            return resolve_snapshots(self.clean, self.config.lookback_days)
+        return snapshots_from_exports(self.raw.history, self.raw.recent, self.config.lookback_days)
 
     @property
     def scoring_snapshot(self) -> dt.date | None:

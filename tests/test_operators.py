@@ -226,3 +226,47 @@ def test_write_documents_one_file_each(spark, tmp_path):
     text = {p.rsplit("/", 1)[-1]: spark.read.text(p).collect() for p in paths}
     assert [r.value for r in text["first.json"]] == ['{"counts":{"Cold":1,"Hot":2}}']
     assert [r.value for r in text["second.json"]] == ['{"top":[{"k":"Cold","n":1}]}']
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_snapshots_from_exports_match_cleaned_union(spark, folder):
+    from custrank.sources.tables import load_raw_tables
+    from tests.conftest import data_dir
+
+    raw = load_raw_tables(spark, f"{data_dir()}/{folder}")
+    expected = tx.resolve_snapshots(tx.clean_transactions(raw.history, raw.recent))
+    assert tx.snapshots_from_exports(raw.history, raw.recent) == expected
+
+
+def test_snapshots_from_exports_edge_cases(spark):
+    history_schema = (
+        "transaction_id string, customer_id string, transaction_date string, amount string, "
+        "transaction_type string, transaction_status string, channel string, narration string"
+    )
+    recent_schema = (
+        "transaction_id string, customer_id string, transaction_date timestamp_ntz, amount double, "
+        "transaction_type string, transaction_status string, channel string, narration string, ingested_at timestamp_ntz"
+    )
+    history = spark.createDataFrame(
+        [
+            ("h1", "c", "2024-03-05 23:59:59", "1", "Credit", "Completed", "web", None),
+            ("h2", "c", "2024-03-09", "1", "Credit", "Failed", "web", None),
+            ("h3", "c", "unknown", "1", "Credit", "Completed", "web", None),
+            ("h4", None, "2024-03-10", "1", "Credit", "Completed", "web", None),
+        ],
+        history_schema,
+    )
+    late_feed = spark.createDataFrame(
+        [("r1", "c", dt.datetime(2024, 3, 5, 8), 1.0, "Debit", "completed", "web", None, dt.datetime(2024, 4, 1))],
+        recent_schema,
+    )
+    failed_feed = spark.createDataFrame(
+        [("r2", "c", dt.datetime(2024, 6, 1), 1.0, "Debit", "Pending", "web", None, dt.datetime(2024, 6, 1))],
+        recent_schema,
+    )
+    empty_feed = spark.createDataFrame([], recent_schema)
+    for feed in (late_feed, failed_feed, empty_feed):
+        expected = tx.resolve_snapshots(tx.clean_transactions(history, feed))
+        assert tx.snapshots_from_exports(history, feed) == expected == (dt.date(2024, 3, 5), dt.date(2023, 3, 6))
+    empty_history = spark.createDataFrame([], history_schema)
+    assert tx.snapshots_from_exports(empty_history, empty_feed) == (None, None)
