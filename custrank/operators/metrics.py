@@ -164,7 +164,7 @@ def decile_lift(
     ranked = ordered_positions(
         df.select(id_col, score, label, revenue), [F.col(score).asc(), F.col(id_col).asc()], out="_pos"
     )
-    total = df.count()
+    total = ranked.count()  # reads the checkpointed positions, not the input plan
     with_decile = ranked.withColumn("decile", decile_of(F.col("_pos"), F.lit(total), buckets))
     lift = with_decile.groupBy("decile").agg(
         F.count(F.lit(1)).alias("n"),
