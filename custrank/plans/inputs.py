@@ -1,8 +1,9 @@
 """Shared inputs of one run over one delivery folder.
 
 Each property is built once per ``RankingInputs``. The snapshot dates are
-resolved eagerly (a single one-row job) so that every window predicate
-downstream is a literal Catalyst can push into the scans.
+resolved eagerly (two small aggregate jobs, see ``snapshots_from_exports``)
+so that every window predicate downstream is a literal Catalyst can push
+into the scans.
 
 The two per-customer feature tables and the activity lead scores feed many
 passes (metrics, ranks, medians, encodings). With ``materialize`` set (the
