@@ -42,8 +42,8 @@ from custrank.session import materialize, scratch_path
 from custrank.streaming import feed
 
 
-def _inputs(spark: SparkSession, folder: str) -> RankingInputs:
-    return RankingInputs(spark, folder)
+def _inputs(spark: SparkSession, folder: str, materialize: bool = True) -> RankingInputs:
+    return RankingInputs(spark, folder, materialize=materialize)
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -86,11 +86,12 @@ def future_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _inputs(spark, folder).training_features
+    # The table is the result itself, read once: no scratch copy first.
+    return _inputs(spark, folder, materialize=False).training_features
 
 
 def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _inputs(spark, folder).scoring_features
+    return _inputs(spark, folder, materialize=False).scoring_features
 
 
 def customer_feature_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,10 @@ FEW_ROUNDS = dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=5)
 
 @pytest.fixture()
 def few_rounds(monkeypatch):
-    monkeypatch.setattr(jobs, "_inputs", lambda spark, folder: RankingInputs(spark, folder, FEW_ROUNDS))
+    def inputs(spark, folder, materialize=True):
+        return RankingInputs(spark, folder, FEW_ROUNDS, materialize=materialize)
+
+    monkeypatch.setattr(jobs, "_inputs", inputs)
 
 
 def test_trained_leaderboard_and_sample(spark, small_folder, few_rounds):
