@@ -270,3 +270,19 @@ def test_snapshots_from_exports_edge_cases(spark):
         assert tx.snapshots_from_exports(history, feed) == expected == (dt.date(2024, 3, 5), dt.date(2023, 3, 6))
     empty_history = spark.createDataFrame([], history_schema)
     assert tx.snapshots_from_exports(empty_history, empty_feed) == (None, None)
+
+
+def test_shared_tables_written_under_checkpoint_folder(spark, small_folder):
+    from custrank.plans.inputs import RankingInputs
+    from custrank.session import ensure_checkpoint_dir
+
+    written = RankingInputs(spark, small_folder).scoring_features
+    lazy = RankingInputs(spark, small_folder, materialize=False).scoring_features
+    from urllib.parse import urlparse
+
+    files = [urlparse(f).path for f in written.inputFiles()]
+    base = urlparse(ensure_checkpoint_dir(spark)).path.rstrip("/")
+    assert files and all(f.startswith(base + "/") for f in files)
+    assert written.columns == lazy.columns
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(written) == rows(lazy)
