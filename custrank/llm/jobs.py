@@ -7,12 +7,31 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrank.llm import contamination, language, mixture, shards, simhash, token_planes
+from custrank.llm import (
+    contamination,
+    importance,
+    language,
+    mixture,
+    repeated_spans,
+    shards,
+    simhash,
+    token_planes,
+    toxicity,
+    vector_search,
+)
+from custrank.llm.sizes import bounded_sample
 from custrank.session import materialize, scratch_path
 
 SHARDS = 24
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+LABELLED_DOCUMENTS = 10_000
+TOXIC_FROM = 0.5
+# Labels only say whether a document is toxic. These words sort the toxic ones into finer categories for training.
+TOXIC_CATEGORIES = {
+    "insult": ["idiot", "moron", "loser", "clown", "stupid"],
+    "contempt": ["scum", "trash", "worthless", "pathetic", "disgusting"],
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +98,40 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("mix_probability").alias("probability"),
         F.col("mix_weight").alias("weight"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def labelled_documents(spark: SparkSession, folder: str, chosen: Column) -> DataFrame:
+    """Texts with their labels for about ``LABELLED_DOCUMENTS`` of the rows of ``labels`` where ``chosen`` holds."""
+    sample = bounded_sample(table(spark, folder, "labels").where(chosen), LABELLED_DOCUMENTS, "doc_id")
+    # Bounded by the sample's size.
+    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents resampled to resemble those labelled as good."""
+    return importance.resample(table(spark, folder, "documents"), labelled_documents(spark, folder, F.col("quality") == 1))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages that occur earlier in the collection, and their texts without these."""
+    return repeated_spans.remove_repeated_spans(table(spark, folder, "documents"))
+
+
+def toxicity_chain(labelled: DataFrame) -> toxicity.ToxicityChain:
+    """The chain toxic, insult, contempt, learned from documents with a ``toxic`` label."""
+    finer = {
+        name: F.when(F.col("text").rlike(rf"(?i)\b({'|'.join(terms)})\b"), F.col("toxic")).otherwise(0)
+        for name, terms in TOXIC_CATEGORIES.items()
+    }
+    return toxicity.fit_chain(labelled.withColumns(finer), ["toxic", *TOXIC_CATEGORIES])
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are probably toxic, with the probability of each category."""
+    chain = toxicity_chain(labelled_documents(spark, folder, F.col("toxic").isNotNull()))
+    return chain.predict(table(spark, folder, "documents")).where(F.col("toxic_probability") >= TOXIC_FROM)
