@@ -22,18 +22,18 @@ MOST_VALUES = 200
 BYTES_PER_TOKEN = 4
 TEMPERATURE = 0.7
 TOKEN_SHARE = 0.5
-# Topics by the first pattern found in a text; texts without any are general prose.
-TOPIC_PATTERNS = {
-    "legal": r"(?i)licen[cs]e|copyright|warrant",
-    "contact": r"[\w.]+@\w+\.\w+",
-    "web": r"https?://|www\.",
-    "tabular": r" \| ",
+# Topics by terms, exactly as written: a text has the first topic of which it holds a term, or else is general prose.
+TOPIC_TERMS = {
+    "legal": ["License", "license", "Copyright", "copyright", "warrant"],
+    "contact": ["@"],
+    "web": ["http://", "https://", "www."],
+    "tabular": [" | "],
 }
 GENERAL = "general"
 
 
-def topic_of(text: Column, patterns: Mapping[str, str] = TOPIC_PATTERNS) -> Column:
-    found = [F.when(text.rlike(pattern), F.lit(topic)) for topic, pattern in patterns.items()]
+def topic_of(text: Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) -> Column:
+    found = [F.when(F.contains(text, F.lit(term)), F.lit(topic)) for topic, own in terms.items() for term in own]
     return F.coalesce(*found, F.lit(GENERAL))
 
 
@@ -82,7 +82,7 @@ def sample_mixture(
     *,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     token_share: float = TOKEN_SHARE,
-    topics: Mapping[str, str] = TOPIC_PATTERNS,
+    topics: Mapping[str, Sequence[str]] = TOPIC_TERMS,
     seed: int = 42,
 ) -> DataFrame:
     """Sampled rows with all their columns, and ``mix_topic``, ``mix_tokens``, ``mix_probability``, ``mix_weight``.
