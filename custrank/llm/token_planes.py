@@ -19,7 +19,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,13 +36,23 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 PLANES = {"byte": 4, "bit": 32}
 ZSTD_LEVEL = 1
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 192 << 20
+# How byte-level vocabularies write a space.
+SPACE_MARK = "\u0120"
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+RARE_SPACE = re.compile(r"[^\S \n]")
 CHUNK_SCHEMA = (
     "segment int, before long, n_ids long, doc_ids array<long>, doc_sizes array<long>, plane_kind string, planes array<binary>"
 )
 
 
+def split_words(text: str) -> list[str]:
+    """The text cut at every single space between words."""
+    if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or RARE_SPACE.search(text):
+        return BETWEEN_WORDS.split(text)
+    return text.split(" ")
+
+
 class Encoder:
     """Encodes texts into 32-bit little-endian ids, looking up words that it has met before.
 
@@ -56,6 +66,9 @@ class Encoder:
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
         self.held = 0
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[k for token, k in vocabulary.items() if token.startswith(SPACE_MARK)]] = True
         spec = json.loads(source)
         before = spec.get("pre_tokenizer") or {}
         self.by_word = (
@@ -73,16 +86,25 @@ class Encoder:
         """The ids of each text, with the end id."""
         if not self.by_word:
             return [ids + self.end for ids in self.plain(texts)]
-        parts = [BETWEEN_WORDS.split(text) for text in texts]
+        parts = [split_words(text) for text in texts]
         if self.held > CACHED_BYTES:
             self.known, self.held = {}, 0
-        new = list({word for words in parts for word in islice(words, 1, None)} - self.known.keys())
-        self.known.update(zip(new, self.plain([" " + word for word in new])))
-        self.held += sum(100 + 5 * len(word) for word in new)
+        self.learn(set(chain.from_iterable(parts)).difference(self.known))
         ids_of = self.known.__getitem__
         first = self.plain([words[0] for words in parts])
         return [b"".join([start, *map(ids_of, islice(words, 1, None)), self.end]) for start, words in zip(first, parts)]
 
+    def learn(self, words: set[str]) -> None:
+        """Encode words with a space before each, nearly all of them in one text that is cut at the spaces again."""
+        unusual = [word for word in words if not word or " " in word]
+        self.known.update(zip(unusual, self.plain([" " + word for word in unusual])))
+        usual = list(words.difference(unusual))
+        ids = np.frombuffer(self.plain(["".join([" " + word for word in usual])])[0], "<u4")
+        bounds = (4 * np.flatnonzero(np.append(self.starts_word[ids], True))).tolist()
+        octets = ids.tobytes()
+        self.known.update(zip(usual, [octets[a:b] for a, b in pairwise(bounds)], strict=True))
+        self.held += 100 * len(words) + 5 * sum(map(len, words))
+
 
 @lru_cache(maxsize=1)
 def encoder(source: str, end_id: int) -> Encoder:
