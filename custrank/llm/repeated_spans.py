@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custrank.llm.chunks import text_chunks, texts_of
-from custrank.llm.sizes import broadcast_below
 from custrank.session import materialize
 
 SPAN_SENTENCES = 2
@@ -113,5 +112,5 @@ def remove_repeated_spans(
 
     keyed = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     same = keyed["doc_id"].eqNullSafe(F.col("found_id")) & (keyed["text_key"] == F.col("found_key"))
-    joined = keyed.join(broadcast_below(found, 50_000), same).select("doc_id", "text", "spans")
+    joined = keyed.join(found, same).select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, text string, removed_text string, n_sentences long, n_removed long")
