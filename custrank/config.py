@@ -6,6 +6,7 @@ constant Catalyst can push into the parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 # Numeric model features, in matrix order.
@@ -100,3 +101,9 @@ class RankingConfig:
 
 
 DEFAULT_CONFIG = RankingConfig()
+
+
+def forbidden_features(feature_names: Iterable[str]) -> list[str]:
+    """Forbidden columns that a feature list uses, under their own names or encoded (``_freq``, ``_missing``)."""
+    sources = {name.removesuffix("_missing").removesuffix("_freq") for name in feature_names}
+    return sorted((sources | set(feature_names)) & set(FORBIDDEN_COLUMNS))

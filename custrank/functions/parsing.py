@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exported timestamps: 'yyyy-MM-dd HH:mm:ss' or a bare 'yyyy-MM-dd' (midnight).
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?$"
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # Exported amounts: optional minus, digits, optional point and digits.
-PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
 
 def _field(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).cast("int")
+    return F.substring(text, start, length).try_cast("int")
 
 
 def parse_export_timestamp(text: Column) -> Column:
@@ -41,7 +41,7 @@ def is_plain_decimal(text: Column) -> Column:
 
 def parse_plain_decimal(text: Column) -> Column:
     """Plain decimal text to double; other text is null."""
-    return F.when(is_plain_decimal(text), text.cast("double"))
+    return F.when(is_plain_decimal(text), text.try_cast("double"))
 
 
 def non_negative(value: Column) -> Column:

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custrank.config import DEFAULT_CONFIG, FORBIDDEN_COLUMNS, RankingConfig
+from custrank.config import DEFAULT_CONFIG, FORBIDDEN_COLUMNS, RankingConfig, forbidden_features
 from custrank.operators.rank import exact_medians, ordered_positions
 
 MISSING_VALUE = "missing"
@@ -24,7 +24,7 @@ BROADCAST_FREQUENCY_ROWS = 1_000_000
 
 
 def assert_no_leakage(feature_names: list[str] | tuple[str, ...]) -> None:
-    leaked = sorted(set(feature_names) & set(FORBIDDEN_COLUMNS))
+    leaked = forbidden_features(feature_names)
     if leaked:
         raise ValueError(f"forbidden columns in the feature list: {', '.join(leaked)}")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custrank.config import FORBIDDEN_COLUMNS
+from custrank.config import forbidden_features
 
 
 def customer_id_uniqueness(customers: DataFrame) -> DataFrame:
@@ -62,17 +62,21 @@ def health_report(
 ) -> DataFrame:
     """(check, severity, passed, observed, expected) rows; one aggregation per input table."""
     spark = customers.sparkSession
-    c = customers.agg(F.count_distinct("customer_id").alias("ids"), F.count(F.lit(1)).alias("rows")).first()
+    c = customers.agg(F.count_distinct("customer_id").alias("ids")).first()
     t = training.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col("converted_12m").cast("double")).alias("rate")).first()
     s = scoring.agg(F.count(F.lit(1)).alias("rows")).first()
-    sc = scores.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("lead_score").alias("distinct")).first()
-    leaked = sorted(set(feature_names) & set(FORBIDDEN_COLUMNS))
+    sc = scores.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("customer_id").alias("ids"),
+        F.count_distinct("lead_score").alias("distinct"),
+    ).first()
+    leaked = forbidden_features(feature_names)
     rate = t["rate"]
     rows = [
         ("training_rows_cover_customers", "fail", t["rows"] == c["ids"], str(t["rows"]), str(c["ids"])),
         ("scoring_rows_cover_customers", "fail", s["rows"] == c["ids"], str(s["rows"]), str(c["ids"])),
         ("scores_cover_scoring_rows", "fail", sc["rows"] == s["rows"], str(sc["rows"]), str(s["rows"])),
-        ("customer_ids_unique", "fail", c["ids"] == c["rows"], f"{c['ids']} ids / {c['rows']} rows", "equal"),
+        ("customer_ids_unique", "fail", sc["ids"] == sc["rows"], f"{sc['ids']} ids / {sc['rows']} rows", "equal"),
         ("no_forbidden_features", "fail", not leaked, ", ".join(leaked) or "none", "none"),
         (
             "positive_rate",

@@ -51,9 +51,15 @@ def _prepare(df: DataFrame) -> DataFrame:
 def double_text(value: F.Column) -> F.Column:
     """Shortest decimal text of a double, never in scientific notation."""
     plain = value.cast("string")
-    fixed = F.regexp_replace(value.cast("decimal(38,10)").cast("string"), "0+$", "")
-    fixed = F.when(fixed.endswith("."), F.concat(fixed, F.lit("0"))).otherwise(fixed)
-    return F.when(plain.contains("E"), fixed).otherwise(plain)
+    scientific = r"^-?(\d)\.(\d+)E(-?\d+)$"
+    exponent = F.regexp_extract(plain, scientific, 3).try_cast("int")
+    tail = F.regexp_extract(plain, scientific, 2)
+    digits = F.concat(F.regexp_extract(plain, scientific, 1), F.when(tail == "0", "").otherwise(tail))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), F.lit("0"))
+    large = F.concat(F.left(padded, exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    return F.when(exponent.isNull(), plain).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
 
 def union_exports(history: DataFrame, recent: DataFrame) -> DataFrame:

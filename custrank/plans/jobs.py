@@ -422,7 +422,7 @@ def explanation_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = _model_run(spark, folder)
     importance = importance_of(run.value_model, run.test_matrix, "future_revenue_12m")
     return expl.explanation_summary(
-        run.batch_scores, run.inputs.scoring_features, importance, run.spec.feature_names
+        run.inputs.activity_lead_scores, run.inputs.scoring_features, importance, run.spec.feature_names
     )
 
 

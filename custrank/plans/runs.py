@@ -215,6 +215,7 @@ def forecast_document(a: RunArtifacts) -> DataFrame:
 
 
 def models_document(a: RunArtifacts) -> DataFrame:
+    a.run.ensure_saved()
     metadata = a.spark.read.text(a.run.paths.done).select(F.col("value").alias("metadata_json"))
     return docs.document(
         a.spark,

@@ -26,12 +26,12 @@ INGESTED_SCHEMA = T.StructType(list(TXN_RECENT.fields) + [T.StructField("late",
 
 
 def feed_stream(spark: SparkSession, folder: str, file_name: str = "txn_recent.parquet", files_per_batch: int = 1):
-    """The recent feed as a stream of files in ``folder`` whose name matches ``file_name``."""
+    """The recent feed, one file or a folder of part files called ``file_name`` in ``folder``, as a stream of files."""
     return (
         spark.readStream.schema(TXN_RECENT)
-        .option("pathGlobFilter", file_name)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        # A pattern, because a stream takes a single file only by one.
+        .parquet(f"{folder}/{{{file_name}}}")
     )
 
 
