@@ -10,13 +10,21 @@ the aggregations themselves.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custrank.config import DEFAULT_CONFIG, RankingConfig
 from custrank.operators.accounts import account_features
-from custrank.operators.transactions import future_labels, transaction_features
+from custrank.operators.transactions import (
+    customer_activity,
+    daily_activity,
+    future_labels,
+    in_windows,
+    revenue_labels,
+    transaction_features,
+)
 from custrank.functions.parsing import non_negative, whole_days_between
 from custrank.sources.tables import CUSTOMER_PROFILES
 
@@ -67,6 +75,19 @@ def distinct_profiles(customers: DataFrame) -> DataFrame:
     return customers.dropDuplicates(["customer_id"])
 
 
+def derived_features(snapshot: Column, config: RankingConfig = DEFAULT_CONFIG) -> list[Column]:
+    """Days and years between a customer's dates and the ``snapshot`` day."""
+    midnight = snapshot.cast("timestamp_ntz")
+    recency = non_negative(whole_days_between(F.col("last_txn"), midnight))
+    tenure = non_negative(whole_days_between(F.col("first_txn"), midnight))
+    return [
+        F.coalesce(recency, F.lit(config.lookback_days + 1)).cast("int").alias("recency_days"),
+        F.coalesce(tenure, F.lit(0)).cast("int").alias("tenure_days"),
+        F.floor(F.datediff(snapshot, F.col("dob")) / F.lit(365)).cast("double").alias("age"),
+        non_negative(F.datediff(snapshot, F.col("date_of_lead"))).cast("int").alias("lead_age_days"),
+    ]
+
+
 def customer_features(
     customers: DataFrame,
     accounts: DataFrame,
@@ -88,23 +109,8 @@ def customer_features(
         joined = joined.join(future_labels(clean, snapshot, config.horizon_days), "customer_id", "left")
     joined = joined.fillna(ZERO_FILLED)
 
-    if snapshot is None:
-        snap_ts = F.lit(None).cast("timestamp_ntz")
-        snap_day = F.lit(None).cast("date")
-        snap_text = F.lit(None).cast("string")
-    else:
-        snap_ts = F.lit(dt.datetime.combine(snapshot, dt.time())).cast("timestamp_ntz")
-        snap_day = F.lit(snapshot)
-        snap_text = F.lit(snapshot.isoformat())
-
-    recency = non_negative(whole_days_between(F.col("last_txn"), snap_ts))
-    tenure = non_negative(whole_days_between(F.col("first_txn"), snap_ts))
-    derived = [
-        F.coalesce(recency, F.lit(config.lookback_days + 1)).cast("int").alias("recency_days"),
-        F.coalesce(tenure, F.lit(0)).cast("int").alias("tenure_days"),
-        F.floor(F.datediff(snap_day, F.col("dob")) / F.lit(365)).cast("double").alias("age"),
-        non_negative(F.datediff(snap_day, F.col("date_of_lead"))).cast("int").alias("lead_age_days"),
-    ]
+    day = F.lit(snapshot).cast("date")
+    derived = derived_features(day, config)
     base = [F.col(c) for c in FEATURE_TABLE_COLUMNS[: -len(derived)]]
     labels = []
     if with_target:
@@ -117,6 +123,41 @@ def customer_features(
         *base,
         *derived,
         *labels,
-        snap_text.alias("snapshot_date"),
+        day.cast("string").alias("snapshot_date"),
         F.lit(window_days).cast("int").alias("target_window_days"),
     )
+
+
+def month_starts(latest: dt.date | None, months: int = 12) -> list[dt.date]:
+    """The latest first days of a month up to ``latest``, newest first; none without it."""
+    if latest is None:
+        return []
+    newest = latest.year * 12 + latest.month - 1
+    return [dt.date(m // 12, m % 12 + 1, 1) for m in range(newest, newest - months, -1)]
+
+
+def feature_backfill(
+    customers: DataFrame,
+    accounts: DataFrame,
+    clean: DataFrame,
+    snapshots: Iterable[dt.date],
+    config: RankingConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Numeric features and labels of every customer at each of the ``snapshots`` (repeated dates count once).
+
+    The transactions are read once for the features and once for the labels of all dates.
+    Account columns are the same at every date, as in ``customer_features``.
+    """
+    dates = sorted(set(snapshots))
+    activity = in_windows(clean, dates, -config.lookback_days, 0)
+    activity = customer_activity(daily_activity(activity, F.col("snapshot_date")), "snapshot_date")
+    labels = revenue_labels(in_windows(clean, dates, 0, config.horizon_days), "snapshot_date")
+    days = F.array(*map(F.lit, dates)).cast("array<date>")
+    # One row per customer and date; the accounts join comes first, while there is one row per customer.
+    rows = distinct_profiles(customers).join(account_features(accounts), "customer_id", "left")
+    rows = rows.withColumn("snapshot_date", F.explode(days))
+    for side in (activity, labels):
+        rows = rows.join(side, ["customer_id", "snapshot_date"], "left")
+    rows = rows.fillna({**ZERO_FILLED, "future_revenue_12m": 0.0, "converted_12m": 0})
+    rows = rows.select("*", *derived_features(F.col("snapshot_date"), config))
+    return rows.select("snapshot_date", "customer_id", *config.numeric_features, "future_revenue_12m", "converted_12m")

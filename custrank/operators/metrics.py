@@ -187,3 +187,31 @@ def calibration_curve(df: DataFrame, label: str, probability: str, bins: int = 1
     )
     # One-row flag table.
     return curve.crossJoin(F.broadcast(two_classes)).where(F.col("_two")).drop("_two")
+
+
+def metrics_summary(predictions: DataFrame, fractions: tuple[float, float] = (0.1, 0.2)) -> DataFrame:
+    """One row over a prediction table: rows, positive rate, AUC, Brier, RMSE, MAE, precision at 10 % / 20 %."""
+    label, propensity = "actual_converted_12m", "predicted_propensity"
+    base = predictions.agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.col(label).cast("double")).alias("positive_rate")
+    )
+    auc = roc_auc(predictions, label, propensity).select(F.col("auc").alias("propensity_auc"))
+    brier = brier_score(predictions, label, propensity).select(F.col("brier").alias("propensity_brier"))
+    errors = regression_metrics(predictions, "actual_future_revenue_12m", "predicted_cltv").select(
+        F.col("rmse").alias("cltv_rmse"), F.col("mae").alias("cltv_mae")
+    )
+    precision = precision_at(predictions, label, "expected_value", fractions).agg(
+        F.max(F.when(F.col("fraction") == fractions[0], F.col("precision"))).alias("precision_at_10pct"),
+        F.max(F.when(F.col("fraction") == fractions[1], F.col("precision"))).alias("precision_at_20pct"),
+    )
+    # Every part is a single row.
+    return base.crossJoin(auc).crossJoin(brier).crossJoin(errors).crossJoin(precision).select(
+        F.col("rows").cast("bigint").alias("rows"),
+        "positive_rate",
+        "propensity_auc",
+        "propensity_brier",
+        "cltv_rmse",
+        "cltv_mae",
+        "precision_at_10pct",
+        "precision_at_20pct",
+    )

@@ -29,8 +29,6 @@ from custrank.session import ensure_checkpoint_dir, shuffle_partitions
 
 LOCAL_BITS = 33
 LOCAL_MASK = (1 << LOCAL_BITS) - 1
-# Upper bound on the (slice, group) offset rows brought to the driver.
-MAX_OFFSET_ROWS = 1_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -78,7 +76,7 @@ def cumulative_before(
     """For rows unique in (groups, order): ``before`` = total weight of rows of the same group with a
     smaller ``order`` value, ``group_total`` = total weight of the group, ``group_rows`` = rows of the group.
 
-    The number of groups must be small (it bounds the offsets brought to the driver).
+    Slices hold consecutive groups, so the offsets brought to the driver are at most as many as slices and groups together.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -91,8 +89,6 @@ def cumulative_before(
         F.sum(weight).alias("_w"), F.count(F.lit(1)).alias("_n")
     )
     rows = totals.collect()
-    if len(rows) > MAX_OFFSET_ROWS:
-        raise ValueError("too many groups for cumulative_before")
     per_group: dict[tuple, list] = {}
     for row in rows:
         per_group.setdefault(tuple(row[g] for g in groups), []).append(row)
@@ -114,7 +110,7 @@ def cumulative_before(
     offsets = spark.createDataFrame(offset_rows, schema)
     within = Window.partitionBy("_slice", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local_before = F.coalesce(F.sum(weight).over(within), F.lit(0).cast(weight_type))
-    # The offsets table has at most one row per (slice, group): bounded by MAX_OFFSET_ROWS.
+    # The offsets table has at most as many rows as there are slices and groups together.
     joined = ranged.withColumn("_local", local_before).join(F.broadcast(offsets), ["_slice", *groups])
     return joined.withColumn("before", F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
 

@@ -226,6 +226,16 @@ def window_rows(clean: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return clean.where((ts > _midnight(start)) & (ts <= _midnight(end)))
 
 
+def in_windows(clean: DataFrame, snapshots: list[dt.date], first: int, last: int) -> DataFrame:
+    """Rows once for each snapshot day with snapshot + first < transaction_date <= snapshot + last (in days,
+    taken as midnight), named in ``snapshot_date``."""
+    ts = F.col("transaction_date")
+    midnight = lambda day, shift: F.date_add(day, shift).cast("timestamp_ntz")
+    holds = lambda day: (ts > midnight(day, first)) & (ts <= midnight(day, last))
+    days = F.array(*map(F.lit, snapshots)).cast("array<date>")
+    return clean.withColumn("snapshot_date", F.explode(F.filter(days, holds)))
+
+
 ACTIVITY_SCHEMA = (
     "customer_id string, total_txn_amt_365 double, txn_count_365 bigint, avg_txn_amt_365 double, "
     "max_txn_amt_365 double, credit_txn_count_365 bigint, debit_txn_count_365 bigint, "
@@ -234,17 +244,20 @@ ACTIVITY_SCHEMA = (
 
 
 def transaction_features(clean: DataFrame, snapshot: dt.date | None, lookback_days: int = 365) -> DataFrame:
-    """Per-customer activity in (snapshot - lookback, snapshot].
-
-    Two-level aggregation: (customer, day) first, then customer. The first
-    level runs map-side partial aggregation, so a customer holding a large
-    share of all rows only ships one row per active day into the shuffle, and
-    the distinct-day count needs no separate distinct aggregation.
-    """
+    """Per-customer activity in (snapshot - lookback, snapshot]."""
     if snapshot is None:
         return clean.sparkSession.createDataFrame([], ACTIVITY_SCHEMA)
-    rows = window_rows(clean, snapshot - dt.timedelta(days=lookback_days), snapshot)
-    daily = rows.groupBy("customer_id", F.to_date("transaction_date").alias("day")).agg(
+    return customer_activity(daily_activity(window_rows(clean, snapshot - dt.timedelta(days=lookback_days), snapshot)))
+
+
+def daily_activity(rows: DataFrame, *keys: F.Column) -> DataFrame:
+    """Activity per customer, day and further ``keys``.
+
+    Runs map-side partial aggregation, so a customer holding a large share of all rows
+    only ships one row per active day into the shuffle, and the distinct-day count of
+    ``customer_activity`` needs no separate distinct aggregation.
+    """
+    return rows.groupBy("customer_id", F.to_date("transaction_date").alias("day"), *keys).agg(
         F.sum("amount").alias("amount"),
         F.count(F.lit(1)).alias("rows"),
         F.max("amount").alias("max_amount"),
@@ -253,7 +266,11 @@ def transaction_features(clean: DataFrame, snapshot: dt.date | None, lookback_da
         F.min("transaction_date").alias("first_txn"),
         F.max("transaction_date").alias("last_txn"),
     )
-    per_customer = daily.groupBy("customer_id").agg(
+
+
+def customer_activity(daily: DataFrame, *keys: str) -> DataFrame:
+    """Activity per customer and further ``keys`` from rows that are unique in these and the day."""
+    per_customer = daily.groupBy("customer_id", *keys).agg(
         F.sum("amount").alias("total_txn_amt_365"),
         F.sum("rows").alias("txn_count_365"),
         F.max("max_amount").alias("max_txn_amt_365"),
@@ -264,14 +281,15 @@ def transaction_features(clean: DataFrame, snapshot: dt.date | None, lookback_da
         F.max("last_txn").alias("last_txn"),
     )
     return per_customer.select(
+        *keys,
         "customer_id",
         "total_txn_amt_365",
-        F.col("txn_count_365").cast("bigint").alias("txn_count_365"),
+        "txn_count_365",
         (F.col("total_txn_amt_365") / F.col("txn_count_365")).alias("avg_txn_amt_365"),
         "max_txn_amt_365",
-        F.col("credit_txn_count_365").cast("bigint").alias("credit_txn_count_365"),
-        F.col("debit_txn_count_365").cast("bigint").alias("debit_txn_count_365"),
-        F.col("active_days_365").cast("bigint").alias("active_days_365"),
+        "credit_txn_count_365",
+        "debit_txn_count_365",
+        "active_days_365",
         "first_txn",
         "last_txn",
     )
@@ -284,9 +302,14 @@ def future_labels(clean: DataFrame, snapshot: dt.date | None, horizon_days: int
     """Per-customer revenue in (snapshot, snapshot + horizon] and conversion (revenue > 0)."""
     if snapshot is None:
         return clean.sparkSession.createDataFrame([], LABEL_SCHEMA)
-    rows = window_rows(clean, snapshot, snapshot + dt.timedelta(days=horizon_days))
-    revenue = rows.groupBy("customer_id").agg(F.sum("amount").alias("future_revenue_12m"))
+    return revenue_labels(window_rows(clean, snapshot, snapshot + dt.timedelta(days=horizon_days)))
+
+
+def revenue_labels(rows: DataFrame, *keys: str) -> DataFrame:
+    """Revenue and conversion per customer and further ``keys``."""
+    revenue = rows.groupBy(*keys, "customer_id").agg(F.sum("amount").alias("future_revenue_12m"))
     return revenue.select(
+        *keys,
         "customer_id",
         "future_revenue_12m",
         (F.col("future_revenue_12m") > 0).cast("int").alias("converted_12m"),

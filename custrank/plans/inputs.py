@@ -42,6 +42,7 @@ class RankingInputs:
         raw: RawTables | None = None,
         materialize: bool = True,
         clean: DataFrame | None = None,
+        snapshot: dt.date | None = None,
     ):
         if raw is None and folder is None:
             raise ValueError("give a folder or raw tables")
@@ -51,6 +52,7 @@ class RankingInputs:
         self.raw = raw if raw is not None else load_raw_tables(spark, folder)
         self.materialize = materialize
         self._written_clean = clean
+        self.given_snapshot = snapshot
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.materialize else df
@@ -64,6 +66,9 @@ class RankingInputs:
 
     @cached_property
     def snapshots(self) -> tuple[dt.date | None, dt.date | None]:
+        """(scoring, training) dates: from the ``snapshot`` given, else from the latest transaction."""
+        if self.given_snapshot is not None:
+            return self.given_snapshot, self.given_snapshot - dt.timedelta(days=self.config.lookback_days)
         if self._written_clean is not None:
             return resolve_snapshots(self.clean, self.config.lookback_days)
         return snapshots_from_exports(self.raw.history, self.raw.recent, self.config.lookback_days)

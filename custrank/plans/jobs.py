@@ -14,14 +14,19 @@ jobs, the documents and the whole runs use the trained models.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrank.config import DEFAULT_CONFIG, FORBIDDEN_COLUMNS
 from custrank.operators import accounts as acc
 from custrank.operators import diagnostics as diag
+from custrank.operators import drift, reconcile
 from custrank.operators import explain as expl
 from custrank.operators import explore as exp
+from custrank.operators import features as feat
 from custrank.operators import metrics as met
 from custrank.operators import portfolio as port
 from custrank.operators import preprocess as prep
@@ -32,8 +37,9 @@ from custrank.operators import transactions as tx
 from custrank.operators import upsert as ups
 from custrank.operators.leaderboard import model_leaderboard as leaderboard_of
 from custrank.operators.models import permutation_importance as importance_of
-from custrank.operators.scoring import fallback_reason_column
+from custrank.operators.scoring import activity_predictions, fallback_reason_column
 from custrank.operators.scoring import fallback_reasons as fallback_of
+from custrank.operators.scoring import lead_scores as scores_of
 from custrank.plans import runs
 from custrank.plans.evaluation import activity_evaluation_frame
 from custrank.plans.inputs import RankingInputs
@@ -42,6 +48,13 @@ from custrank.session import materialize, scratch_path
 from custrank.streaming import feed
 
 
+TRAINING_RUN = (
+    "trained_at_utc string, cltv_model string, propensity_model string, feature_count int, train_rows bigint, "
+    "test_rows bigint, positive_rate double, propensity_auc double, propensity_brier double, cltv_rmse double, "
+    "cltv_mae double, precision_at_10pct double, precision_at_20pct double"
+)
+
+
 def _inputs(spark: SparkSession, folder: str, materialize: bool = True) -> RankingInputs:
     return RankingInputs(spark, folder, materialize=materialize)
 
@@ -98,6 +111,18 @@ def customer_feature_job(spark: SparkSession, folder: str) -> DataFrame:
     return runs.feature_stage(_inputs(spark, folder), scratch_path(spark, "features")).metadata
 
 
+def feature_backfill(spark: SparkSession, folder: str, snapshots: Iterable[dt.date] | None = None) -> DataFrame:
+    """Labelled feature rows at past dates, by default the twelve latest month starts with a full label window."""
+    inputs = _inputs(spark, folder)
+    raw, config = inputs.raw, inputs.config
+    dates = feat.month_starts(inputs.training_snapshot) if snapshots is None else list(snapshots)
+    clean = inputs.clean
+    if dates:
+        start, end = min(dates) - dt.timedelta(config.lookback_days), max(dates) + dt.timedelta(config.horizon_days)
+        clean = tx.clean_between(raw.history, raw.recent, start, end)
+    return _written(feat.feature_backfill(raw.customers, raw.accounts, clean, dates, config), spark, "feature_backfill")
+
+
 def account_current(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_path(spark, "accounts_current")
     return ups.upsert_versioned(
@@ -192,6 +217,14 @@ def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return _written(scoring.batch_scores, spark, "lead_scores")
 
 
+def model_training_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save both models, unless models of the same data are saved already, and return their metadata row."""
+    recorded = _model_run(spark, folder).metadata
+    quality = recorded["evaluation"]
+    row = {**recorded, **quality, "cltv_model": recorded["value_model"], "test_rows": quality["rows"]}
+    return _written(spark.createDataFrame([row], TRAINING_RUN), spark, "model_metadata")
+
+
 def trained_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The leaderboard of the expected-value ranker and its three baselines, computed on the
     held-out predictions of the trained models (trained once per folder, then loaded)."""
@@ -218,6 +251,12 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance between the training and the current customers in every model feature."""
+    inputs = _inputs(spark, folder)
+    return drift.feature_drift(inputs.training_features, inputs.scoring_features)
+
+
 # ---- evaluation of the activity predictions ------------------------------------
 
 
@@ -248,7 +287,7 @@ def directional_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(runs.metrics_summary(_evaluation(spark, folder)), spark, "metrics_summary")
+    return _written(met.metrics_summary(_evaluation(spark, folder)), spark, "metrics_summary")
 
 
 def decile_lift(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,6 +317,12 @@ def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return diag.error_distribution(diag.residual_records(_evaluation(spark, folder)))
 
 
+def group_score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction quality within every value of the categorical features."""
+    training = _inputs(spark, folder).training_features
+    return drift.group_score_quality(activity_evaluation_frame(training), training)
+
+
 # ---- scores, risk and portfolio ------------------------------------------------
 
 
@@ -285,6 +330,13 @@ def lead_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _inputs(spark, folder).activity_lead_scores
 
 
+def lead_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between the lead classes since the ranking of a year before."""
+    inputs = _inputs(spark, folder)
+    previous = scores_of(activity_predictions(inputs.training_features), inputs.config)
+    return drift.lead_movements(previous, inputs.activity_lead_scores)
+
+
 def fallback_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return _written(fallback_of(_inputs(spark, folder).scoring_features), spark, "fallback_reasons")
 
@@ -445,6 +497,18 @@ def profile_contact_quality(spark: SparkSession, folder: str) -> DataFrame:
     return qual.profile_contact_quality(_inputs(spark, folder).raw.customers)
 
 
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions of the recent feed against the history export."""
+    raw = _inputs(spark, folder).raw
+    return reconcile.feed_reconciliation(raw.history, raw.recent)
+
+
+def data_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults of the raw transaction exports by month."""
+    raw = _inputs(spark, folder).raw
+    return reconcile.data_quality_trend(raw.customers, raw.history, raw.recent)
+
+
 def health_check(spark: SparkSession, folder: str) -> DataFrame:
     inputs = _inputs(spark, folder)
     spec = prep.fit_spec(inputs.training_features)

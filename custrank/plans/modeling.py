@@ -1,20 +1,23 @@
 """Model stage: split, spec fitted on train rows, two models, held-out predictions and batch scores.
 
-Fitted models and the spec are saved under a model folder; a later run with
-the same folder loads them instead of retraining (batch scoring never
-retrains).
+Fitted models and the spec are saved under a model folder on shared storage; a
+later run over the same data, in this session or another, loads them instead
+of retraining.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 from dataclasses import asdict
 from functools import cached_property
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custrank.operators.metrics import metrics_summary
 from custrank.operators.models import (
     ModelPaths,
     PropensityModel,
@@ -28,14 +31,17 @@ from custrank.operators.models import (
 from custrank.operators.preprocess import FeatureSpec, apply_spec, fit_spec, stratified_split
 from custrank.operators.scoring import lead_scores
 from custrank.plans.inputs import RankingInputs
-from custrank.session import ensure_checkpoint_dir
+from custrank.session import materialize, shared_root
+from custrank.sources.tables import SCHEMAS, table_path, table_state
 
 
 def default_model_root(inputs: RankingInputs) -> str:
-    """A model folder under the shared checkpoint folder, keyed by input folder and configuration."""
+    """A model folder on shared storage that outlives the session, keyed by configuration, snapshot and the
+    state of the input tables, so that changed data never meets models fitted on earlier rows."""
     config = {k: v for k, v in asdict(inputs.config).items() if k != "extra"}
-    digest = hashlib.sha1(json.dumps([inputs.folder, config], sort_keys=True, default=str).encode()).hexdigest()
-    return f"{ensure_checkpoint_dir(inputs.spark).rstrip('/')}/custrank/models/{digest[:16]}"
+    tables = [table_state(inputs.spark, table_path(inputs.folder, name)) for name in SCHEMAS] if inputs.folder else []
+    key = json.dumps([inputs.folder, tables, inputs.given_snapshot, config], sort_keys=True, default=str)
+    return f"{shared_root(inputs.spark)}/custrank/models/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def _spec_to_json(spec: FeatureSpec) -> dict:
@@ -48,6 +54,18 @@ def _spec_to_json(spec: FeatureSpec) -> dict:
     }
 
 
+def prediction_table(scored: DataFrame) -> DataFrame:
+    """Labels and both predictions of scored rows."""
+    return scored.select(
+        "customer_id",
+        F.col("future_revenue_12m").alias("actual_future_revenue_12m"),
+        F.col("converted_12m").cast("int").alias("actual_converted_12m"),
+        "predicted_cltv",
+        "predicted_propensity",
+        (F.col("predicted_cltv") * F.col("predicted_propensity")).alias("expected_value"),
+    )
+
+
 class ModelRun:
     def __init__(self, inputs: RankingInputs, model_root: str | None = None, training: DataFrame | None = None):
         self.inputs = inputs
@@ -106,16 +124,31 @@ class ModelRun:
             "learning_rate": self.config.learning_rate,
             "l2_regularization_requested": self.config.l2_regularization,
             "max_depth": self.config.max_depth,
-            "features": len(spec.feature_names),
+            "trained_at_utc": dt.datetime.now(dt.UTC).isoformat(timespec="seconds"),
+            "feature_count": len(spec.feature_names),
+            "train_rows": train_matrix.count(),
+            "evaluation": self._evaluate(spec, value, propensity),
         }
         save_models(self.spark, self.paths, value, propensity, metadata)
         return spec, value, propensity
 
+    def _evaluate(self, spec: FeatureSpec, value: GBTRegressionModel, propensity: PropensityModel) -> dict:
+        """Row count, errors and ranking quality of the models on the held-out rows."""
+        test = apply_spec(self.test_rows, spec, keep=("future_revenue_12m", "converted_12m"))
+        predictions = prediction_table(propensity.predict(predict_value(value, test)))
+        summary = metrics_summary(materialize(predictions, "holdout_predictions")).first()
+        return summary.asDict() if summary else {"rows": 0}
+
     def ensure_saved(self) -> ModelPaths:
         """Fit and save the spec and both models unless the model folder already holds them."""
         self._fitted
         return self.paths
 
+    @cached_property
+    def metadata(self) -> dict:
+        """What was recorded when the models were fitted."""
+        return json.loads(self.spark.read.text(self.ensure_saved().done).first()[0])
+
     @property
     def spec(self) -> FeatureSpec:
         return self._fitted[0]
@@ -138,15 +171,7 @@ class ModelRun:
     @cached_property
     def holdout_predictions(self) -> DataFrame:
         scored = predict_value(self.value_model, self.test_matrix)
-        scored = self.propensity_model.predict(scored)
-        return scored.select(
-            "customer_id",
-            F.col("future_revenue_12m").alias("actual_future_revenue_12m"),
-            F.col("converted_12m").cast("int").alias("actual_converted_12m"),
-            "predicted_cltv",
-            "predicted_propensity",
-            (F.col("predicted_cltv") * F.col("predicted_propensity")).alias("expected_value"),
-        )
+        return prediction_table(self.propensity_model.predict(scored))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """(customer_id, predicted_cltv, predicted_propensity) for any feature table."""

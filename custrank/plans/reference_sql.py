@@ -62,6 +62,7 @@ def base_relations() -> list[tuple[str, str]]:
         ("training_predictions", _sql("activity_predictions", features="training_features")),
         ("evaluation", _sql("evaluation")),
         ("lead_scores", _sql("lead_scores")),
+        ("previous_scores", _sql("lead_scores").replace("current_predictions", "training_predictions")),
         ("fallback_reasons", _sql("fallback_reasons")),
         ("risk_signals", _sql("risk_signals")),
     ]
@@ -69,7 +70,8 @@ def base_relations() -> list[tuple[str, str]]:
 
 def compose(final: str) -> str:
     ctes = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in base_relations())
-    return f"WITH {ctes}\n{final}"
+    own_ctes = final.startswith("WITH ")
+    return f"WITH {ctes}{',' if own_ctes else ''}\n{final.removeprefix('WITH ')}"
 
 
 FINAL_SELECTS = {
@@ -126,4 +128,8 @@ FINAL_QUERY_FILES = (
     "lead_explorer_filter",
     "filtered_kpis",
     "top_products",
+    "lead_movements",
+    "feed_reconciliation",
+    "data_quality_trend",
+    "group_score_quality",
 )

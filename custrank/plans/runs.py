@@ -70,34 +70,6 @@ def feature_stage(inputs: RankingInputs, out: str) -> FeatureStage:
     return FeatureStage(training, scoring, spark.read.parquet(f"{out}/run_metadata"))
 
 
-def metrics_summary(predictions: DataFrame, fractions: tuple[float, float] = (0.1, 0.2)) -> DataFrame:
-    """One row over a prediction table: rows, positive rate, AUC, Brier, RMSE, MAE, precision at 10 % / 20 %."""
-    label, propensity = "actual_converted_12m", "predicted_propensity"
-    base = predictions.agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.col(label).cast("double")).alias("positive_rate")
-    )
-    auc = met.roc_auc(predictions, label, propensity).select(F.col("auc").alias("propensity_auc"))
-    brier = met.brier_score(predictions, label, propensity).select(F.col("brier").alias("propensity_brier"))
-    errors = met.regression_metrics(predictions, "actual_future_revenue_12m", "predicted_cltv").select(
-        F.col("rmse").alias("cltv_rmse"), F.col("mae").alias("cltv_mae")
-    )
-    precision = met.precision_at(predictions, label, "expected_value", fractions).agg(
-        F.max(F.when(F.col("fraction") == fractions[0], F.col("precision"))).alias("precision_at_10pct"),
-        F.max(F.when(F.col("fraction") == fractions[1], F.col("precision"))).alias("precision_at_20pct"),
-    )
-    # Every part is a single row.
-    return base.crossJoin(auc).crossJoin(brier).crossJoin(errors).crossJoin(precision).select(
-        F.col("rows").cast("bigint").alias("rows"),
-        "positive_rate",
-        "propensity_auc",
-        "propensity_brier",
-        "cltv_rmse",
-        "cltv_mae",
-        "precision_at_10pct",
-        "precision_at_20pct",
-    )
-
-
 def top_leads(scores: DataFrame, k: int = TOP_LEADS) -> DataFrame:
     order = [F.col("lead_score").desc(), F.col("expected_value").desc(), F.col("customer_id").asc()]
     return top_k(scores, order, k).select(
@@ -148,7 +120,7 @@ class RunArtifacts:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return metrics_summary(self.predictions)
+        return met.metrics_summary(self.predictions)
 
     @cached_property
     def residuals(self) -> DataFrame:

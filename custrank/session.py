@@ -47,6 +47,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, for files that outlive the session; without
+    that setting the session's own checkpoint folder."""
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir") or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, unique per call."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

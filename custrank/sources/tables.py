@@ -130,6 +130,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def table_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Time of the last change, bytes and number of files of a table's file or folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(hadoop_path)
+    return fs.getFileStatus(hadoop_path).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 def normalized_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
