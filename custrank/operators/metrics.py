@@ -24,7 +24,11 @@ def _grouped(df: DataFrame, by: str | None) -> tuple[DataFrame, str]:
 
 
 def _finish(result: DataFrame, by: str | None) -> DataFrame:
-    return result.drop(ONE_GROUP) if by is None else result
+    """Without groups exactly one row, of nulls when there was no input."""
+    if by is not None:
+        return result
+    one = result.sparkSession.range(1).select(F.lit(0).alias(ONE_GROUP))
+    return one.join(result, ONE_GROUP, "left").drop(ONE_GROUP)
 
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str, *, by: str | None = None) -> DataFrame:
@@ -69,7 +73,7 @@ def roc_auc(df: DataFrame, label: str, score: str, *, by: str | None = None) ->
         F.col("positives").cast("bigint").alias("positives"),
         (F.col("_n") - F.col("positives")).cast("bigint").alias("negatives"),
     )
-    return _finish(result, by)
+    return _finish(result, by).fillna(0, ["positives", "negatives"])
 
 
 def brier_score(df: DataFrame, label: str, probability: str) -> DataFrame:
@@ -108,7 +112,7 @@ def precision_at(
     )
     joined = ranked.join(F.broadcast(limits), group).where(F.col("_pos") - F.col("_start") + 1 <= F.col("k"))
     result = joined.groupBy(group, "fraction", "k").agg(F.avg(F.col(label).cast("double")).alias("precision"))
-    return _finish(result, by)
+    return result.drop(ONE_GROUP)
 
 
 def directional_accuracy(df: DataFrame, actual: str, score: str, *, by: str | None = None) -> DataFrame:

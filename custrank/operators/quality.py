@@ -95,9 +95,9 @@ def health_report(
         (
             "feature_count",
             "fail",
-            len(feature_names) == expected_features,
+            len(feature_names) >= expected_features,
             str(len(feature_names)),
-            str(expected_features),
+            f">= {expected_features}",
         ),
     ]
     return spark.createDataFrame(

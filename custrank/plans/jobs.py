@@ -45,6 +45,7 @@ from custrank.plans.evaluation import activity_evaluation_frame
 from custrank.plans.inputs import RankingInputs
 from custrank.plans.modeling import ModelRun
 from custrank.session import materialize, scratch_path
+from custrank.sources.csv_files import read_csv, write_csv
 from custrank.streaming import feed
 
 
@@ -55,7 +56,10 @@ TRAINING_RUN = (
 )
 
 
-def _inputs(spark: SparkSession, folder: str, materialize: bool = True) -> RankingInputs:
+def _inputs(spark: SparkSession, folder: str | RankingInputs, materialize: bool = True) -> RankingInputs:
+    """The folder's tables; jobs that run others hand on their own, so that shared tables are built once."""
+    if isinstance(folder, RankingInputs):
+        return folder
     return RankingInputs(spark, folder, materialize=materialize)
 
 
@@ -439,9 +443,9 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_table_export(spark: SparkSession, folder: str) -> DataFrame:
     inputs = _inputs(spark, folder)
-    rows = exp.lead_filter(_view(inputs))
-    scratch_rows = _written(rows, spark, "lead_table_download")
-    return exp.lead_table(scratch_rows, inputs.profiles)
+    rows = _written(exp.lead_filter(_view(inputs)), spark, "filtered_leads")
+    write_csv(rows, scratch_path(spark, "lead_table_download"))
+    return exp.lead_table(rows, inputs.profiles)
 
 
 def customer_picker(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,7 +522,7 @@ def health_check(spark: SparkSession, folder: str) -> DataFrame:
         inputs.scoring_features,
         inputs.activity_lead_scores,
         spec.feature_names,
-        expected_features=len(spec.feature_names),
+        expected_features=len(inputs.config.numeric_features) + len(inputs.config.categorical_features),
     )
 
 
@@ -591,6 +595,38 @@ def ranking_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.ranking_run(_inputs(spark, folder), scratch_path(spark, "ranking_run"))
 
 
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report tables as CSV files with header lines and list them."""
+    inputs, out = _inputs(spark, folder), scratch_path(spark, "reports")
+    reports = (
+        metrics_summary,
+        decile_lift,
+        model_leaderboard,
+        holdout_predictions,
+        residual_records,
+        residual_summary,
+        error_distribution,
+        lead_scores,
+        fallback_reasons,
+        risk_signals,
+        risk_summary,
+        scenario_forecasts,
+        scenario_sensitivity,
+        seasonality_monthly,
+        seasonality_pattern,
+        permutation_importance,
+        per_lead_drivers,
+        explanation_summary,
+    )
+    written = []
+    for report in reports:
+        path = f"{out}/{report.__name__}"
+        write_csv(report(spark, inputs), path)
+        table = read_csv(spark, path)
+        written.append((report.__name__, table.count(), table.columns, path))
+    return spark.createDataFrame(written, "table_name string, rows bigint, column_names array<string>, path string")
+
+
 def artifact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "ranking_run")
     runs.ranking_run(_inputs(spark, folder), out)

@@ -136,8 +136,7 @@ class ModelRun:
         """Row count, errors and ranking quality of the models on the held-out rows."""
         test = apply_spec(self.test_rows, spec, keep=("future_revenue_12m", "converted_12m"))
         predictions = prediction_table(propensity.predict(predict_value(value, test)))
-        summary = metrics_summary(materialize(predictions, "holdout_predictions")).first()
-        return summary.asDict() if summary else {"rows": 0}
+        return metrics_summary(materialize(predictions, "holdout_predictions")).first().asDict()
 
     def ensure_saved(self) -> ModelPaths:
         """Fit and save the spec and both models unless the model folder already holds them."""

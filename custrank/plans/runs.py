@@ -7,6 +7,7 @@ output folder given by the caller.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,11 +24,13 @@ from custrank.operators import portfolio as port
 from custrank.operators import risk as rsk
 from custrank.operators import seasonality as seas
 from custrank.operators.leaderboard import model_leaderboard
-from custrank.operators.models import permutation_importance
+from custrank.operators.models import models_saved, permutation_importance
 from custrank.operators.risk import top_k
 from custrank.operators.scoring import fallback_reason_column, fallback_reasons
+from custrank.operators.transactions import quarantine_transactions
 from custrank.plans.inputs import RankingInputs
 from custrank.plans.modeling import ModelRun, default_model_root
+from custrank.session import scratch_path
 
 # Bounded samples of row-level tables carried inside documents.
 PREDICTION_SAMPLE_ROWS = 40
@@ -44,11 +47,13 @@ class FeatureStage:
 
 
 def feature_stage(inputs: RankingInputs, out: str) -> FeatureStage:
-    """Clean once, write the cleaned transactions, both feature tables and one metadata row."""
+    """Clean once, write the cleaned and the rejected transactions, both feature tables and one metadata row."""
     spark = inputs.spark
     inputs.clean.write.mode("errorifexists").parquet(f"{out}/transactions_clean")
+    rejected = quarantine_transactions(inputs.raw.history, inputs.raw.recent)
+    rejected.write.mode("errorifexists").parquet(f"{out}/transaction_quarantine")
     clean = spark.read.parquet(f"{out}/transactions_clean")
-    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw, materialize=False, clean=clean)
+    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw, materialize=False, clean=clean, snapshot=inputs.given_snapshot)
     staged.training_features.write.mode("errorifexists").parquet(f"{out}/training_features")
     staged.scoring_features.write.mode("errorifexists").parquet(f"{out}/scoring_features")
     training = spark.read.parquet(f"{out}/training_features")
@@ -284,7 +289,7 @@ def _write_tables(tables: dict[str, DataFrame], out: str) -> list[tuple[str, str
     written = []
     for name, df in tables.items():
         path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
     return written
 
@@ -302,7 +307,7 @@ def ranking_run(inputs: RankingInputs, out: str, model_root: str | None = None)
     spark = inputs.spark
     stage = feature_stage(inputs, f"{out}/features")
     clean = spark.read.parquet(f"{out}/features/transactions_clean")
-    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw, clean=clean)
+    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw, clean=clean, snapshot=inputs.given_snapshot)
     staged.__dict__["training_features"] = stage.training
     staged.__dict__["scoring_features"] = stage.scoring
     run = ModelRun(staged, model_root=model_root or default_model_root(inputs))
@@ -327,6 +332,11 @@ def ranking_run(inputs: RankingInputs, out: str, model_root: str | None = None)
             "scenario_forecasts": artifacts.forecasts,
             "seasonality_monthly": artifacts.monthly,
             "feature_importance": artifacts.importance,
+            "residual_summary": diag.residual_summary(artifacts.residuals),
+            "error_distribution": diag.error_distribution(artifacts.residuals),
+            "risk_summary": rsk.risk_summary(artifacts.risk),
+            "scenario_sensitivity": port.scenario_sensitivity(artifacts.scores, inputs.config),
+            "seasonality_pattern": seas.seasonality_pattern(artifacts.monthly),
         },
         out,
     )
@@ -342,15 +352,18 @@ def artifact_refresh(inputs: RankingInputs, out: str, model_root: str | None = N
     """Rebuild comparison, residuals, risk, scenarios, seasonality and documents from the
     predictions, scores and models saved under ``out`` (no retraining)."""
     spark = inputs.spark
-    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw)
+    clean = spark.read.parquet(f"{out}/features/transactions_clean")
+    staged = RankingInputs(spark, inputs.folder, inputs.config, raw=inputs.raw, clean=clean, snapshot=inputs.given_snapshot)
     staged.__dict__["training_features"] = spark.read.parquet(f"{out}/features/training_features")
     staged.__dict__["scoring_features"] = spark.read.parquet(f"{out}/features/scoring_features")
     run = ModelRun(staged, model_root=model_root or default_model_root(inputs))
+    if not models_saved(spark, run.paths):
+        raise FileNotFoundError(f"no saved models in {run.paths.root}: make a ranking run first")
     artifacts = RunArtifacts(
         run, predictions=spark.read.parquet(f"{out}/holdout_predictions"), scores=spark.read.parquet(f"{out}/lead_scores")
     )
     artifacts.__dict__["importance"] = spark.read.parquet(f"{out}/feature_importance")
-    refreshed = f"{out}/refresh"
+    refreshed = f"{out}/refresh-{uuid.uuid4().hex}"
     written = _write_tables(
         {
             "model_comparison": artifacts.leaderboard,
@@ -371,7 +384,7 @@ def artifact_refresh(inputs: RankingInputs, out: str, model_root: str | None = N
 
 
 def lead_explorer_session(inputs: RankingInputs, choice: exp.LeadFilter = exp.LeadFilter()) -> DataFrame:
-    """Serve every explorer view for one filter choice; returns (view, rows) per served view."""
+    """Write every explorer view for one filter choice and return each one's path and number of rows."""
     spark = inputs.spark
     view = exp.lead_profile(inputs.activity_lead_scores, inputs.profiles).persist()
     try:
@@ -389,7 +402,7 @@ def lead_explorer_session(inputs: RankingInputs, choice: exp.LeadFilter = exp.Le
             "customer_lookup": exp.customer_lookup(view, None, first["customer_id"] if first else ""),
             "masked_contacts": exp.masked_contacts(inputs.profiles),
         }
-        served = [(name, df.count()) for name, df in views.items()]
+        served = _write_tables(views, scratch_path(spark, "lead_explorer"))
     finally:
         view.unpersist()
-    return spark.createDataFrame(served, "view string, rows bigint")
+    return spark.createDataFrame(served, "view string, path string, rows bigint")

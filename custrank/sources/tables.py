@@ -108,21 +108,6 @@ def load_raw_tables(spark: SparkSession, folder: str) -> RawTables:
     )
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Header CSV export; headers are normalised to snake_case before use."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
-    return normalize_columns(df)
-
-
-def read_or_empty(spark: SparkSession, paths: list[str] | str, schema: T.StructType) -> DataFrame:
-    """Parquet table at the first existing path, else a typed empty table."""
-    for path in [paths] if isinstance(paths, str) else paths:
-        if path_exists(spark, path):
-            return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -171,9 +156,3 @@ def with_date_column(df: DataFrame, name: str = "transaction_date") -> DataFrame
         if "date" in column:
             return df.withColumnRenamed(column, name)
     return df
-
-
-def available(df: DataFrame, candidates: tuple[str, ...] | list[str]) -> list[str]:
-    """Candidate columns present in ``df``, in candidate order."""
-    present = set(df.columns)
-    return [c for c in candidates if c in present]

@@ -6,8 +6,9 @@ import pytest
 
 from custrank.config import DEFAULT_CONFIG
 from custrank.operators.leaderboard import CANDIDATES
-from custrank.plans import jobs
+from custrank.plans import jobs, runs
 from custrank.plans.inputs import RankingInputs
+from custrank.session import scratch_path
 
 FEW_ROUNDS = dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=5)
 
@@ -36,3 +37,40 @@ def test_trained_leaderboard_and_sample(spark, small_folder, few_rounds):
     assert len(ids) == min(40, rows)
     all_ids = sorted(r.customer_id for r in predictions.select("customer_id").collect())
     assert ids == all_ids[: len(ids)]
+
+
+def test_training_run_reports_its_models(spark, small_folder, few_rounds):
+    row = jobs.model_training_run(spark, small_folder).first()
+    predictions = jobs.holdout_predictions(spark, small_folder)
+    assert row.test_rows == predictions.count()
+    assert row.train_rows + row.test_rows == jobs.training_features(spark, small_folder).count()
+    again = jobs.met.metrics_summary(predictions).first()
+    assert abs(row.cltv_rmse - again.cltv_rmse) < 1e-6 * again.cltv_rmse
+    assert row.feature_count >= 29
+
+
+def test_reports_are_written_in_full(spark, small_folder):
+    inputs = RankingInputs(spark, small_folder, FEW_ROUNDS)
+    written = {r.table_name: r for r in jobs.report_export(spark, inputs).collect()}
+    assert len(written) == 18
+    assert written["metrics_summary"].rows == 1
+    for name in ("lead_scores", "fallback_reasons", "decile_lift"):
+        expected = getattr(jobs, name)(spark, inputs)
+        assert (written[name].rows, written[name].column_names) == (expected.count(), expected.columns)
+
+
+def test_explorer_views_and_whole_run_are_written(spark, small_folder, few_rounds):
+    views = {r.view: r for r in jobs.lead_explorer_session(spark, small_folder).collect()}
+    assert views["kpis"].rows == 1
+    assert spark.read.parquet(views["filtered_leads"].path).count() == views["filtered_leads"].rows
+
+    out = scratch_path(spark, "whole_run")
+    inputs = RankingInputs(spark, small_folder, FEW_ROUNDS)
+    run = {r.artifact: r for r in runs.ranking_run(inputs, out).collect()}
+    assert run["risk_summary"].rows == 1
+    rejected = spark.read.parquet(f"{out}/features/transaction_quarantine").count()
+    assert rejected == jobs.transaction_quarantine(spark, small_folder).count()
+    refreshed = {r.artifact: r.rows for r in runs.artifact_refresh(inputs, out).collect()}
+    assert refreshed["risk_signals"] == run["risk_signals"].rows
+    with pytest.raises(FileNotFoundError, match="no saved models"):
+        runs.artifact_refresh(inputs, out, model_root=f"{out}/none")
