@@ -18,17 +18,21 @@ SCORE_COLUMNS = (
 )
 
 
-def activity_predictions(features: DataFrame) -> DataFrame:
+def activity_prediction_columns() -> list[Column]:
     """Rule-based predictions from recent activity, used when no trained model is at hand and as
     the transparent benchmark the trained models are compared with: value = last-year spend
     (never negative), propensity = active_days / (active_days + 2)."""
     spend = F.col("total_txn_amt_365")
     days = F.col("active_days_365").cast("double")
-    return features.select(
-        "customer_id",
+    return [
         F.when(spend > 0, spend).otherwise(F.lit(0.0)).alias("predicted_cltv"),
         (days / (days + F.lit(2.0))).alias("predicted_propensity"),
-    )
+    ]
+
+
+def activity_predictions(features: DataFrame) -> DataFrame:
+    """(customer_id, predicted_cltv, predicted_propensity) by ``activity_prediction_columns``."""
+    return features.select("customer_id", *activity_prediction_columns())
 
 
 def expected_value(predictions: DataFrame) -> DataFrame:

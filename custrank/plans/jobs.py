@@ -186,7 +186,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leakage_guard(spark: SparkSession, folder: str) -> DataFrame:
-    columns = _inputs(spark, folder).training_features.columns
+    columns = _inputs(spark, folder, materialize=False).training_features.columns
     return spark.createDataFrame(
         prep.leakage_report(columns), "column_name string, present_in_table boolean, in_features boolean"
     )
