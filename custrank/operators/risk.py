@@ -57,8 +57,6 @@ def risk_signals(
     features: DataFrame,
     reasons: DataFrame | None = None,
     config: RankingConfig = DEFAULT_CONFIG,
-    *,
-    ordered: bool = True,
 ) -> DataFrame:
     """Scores left-joined to features and fallback reasons -> composite risk, confidence, class, alert.
 
@@ -89,13 +87,11 @@ def risk_signals(
         .when(F.col("lead_category") == "Hot", F.lit(ALERTS["prioritize"]))
         .otherwise(F.lit(ALERTS["monitor"]))
     )
-    signals = signals.withColumn("alert", alert).select(*RISK_COLUMNS)
-    if ordered:
-        signals = signals.orderBy(*risk_order())
-    return signals
+    return signals.withColumn("alert", alert).select(*RISK_COLUMNS)
 
 
 def risk_order() -> list[F.Column]:
+    """Riskiest first."""
     return [F.col("risk_score_composite").desc(), F.col("expected_value").desc(), F.col("customer_id").asc()]
 
 
