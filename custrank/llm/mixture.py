@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from custrank.session import materialize
 
 MARGINS = ("source", "lang", "topic")
-OTHER = "(other)"
-MOST_VALUES = 200
+NAMES = [f"mix_{margin}" for margin in MARGINS]
+Targets = Mapping[str, Mapping[str, float]]
+CELLS_IN_MEMORY = 100_000
+ROUNDS = 200
 BYTES_PER_TOKEN = 4
 TEMPERATURE = 0.7
 TOKEN_SHARE = 0.5
@@ -42,20 +44,28 @@ def tempered(tokens: Mapping[str, float], exponent: float = TEMPERATURE) -> dict
     return {value: n**exponent for value, n in tokens.items()}
 
 
-def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], *, rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
+def rake(
+    tokens: np.ndarray,
+    targets: Sequence[np.ndarray],
+    places: Sequence[np.ndarray] | None = None,
+    *,
+    rounds: int = ROUNDS,
+    tolerance: float = 1e-9,
+) -> np.ndarray:
     """Scale an array of non-negative sums until its margin along each axis has the target shares.
 
+    ``places`` gives each sum's place along every axis, for a list of the cells that occur instead of a full array.
     Values without tokens can't be given any; their share goes to the others in proportion.
     """
+    places = np.indices(tokens.shape) if places is None else places
     raked = tokens / max(tokens.sum(), 1e-300)
     for _ in range(rounds):
         before = raked
-        for axis, target in enumerate(targets):
-            shape = [-1 if k == axis else 1 for k in range(raked.ndim)]
-            margin = raked.sum(axis=tuple(k for k in range(raked.ndim) if k != axis))
+        for place, target in zip(places, targets):
+            margin = np.bincount(place.ravel(), raked.ravel(), len(target)).astype(float)
             wanted = np.where(margin > 0, target, 0.0)
             wanted = wanted / max(wanted.sum(), 1e-300)
-            raked = raked * np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0).reshape(shape)
+            raked = raked * np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)[place]
         if np.abs(raked - before).max(initial=0) < tolerance:
             break
     return raked
@@ -77,21 +87,92 @@ def sampling_rates(tokens: np.ndarray, raked: np.ndarray, token_share: float) ->
     return np.minimum(rate, 1), np.maximum(rate, 1)
 
 
+def rates_in_memory(cells: DataFrame, targets: Targets, token_share: float) -> DataFrame:
+    """The cells with ``mix_probability`` and ``mix_weight``, computed at once."""
+    table = cells.toArrow()
+    tokens = table["tokens"].to_numpy().astype(float)
+    places, shares = [], []
+    for margin, name in zip(MARGINS, NAMES):
+        values, place = np.unique(np.array(table[name].to_pylist(), object), return_inverse=True)
+        wanted = targets.get(margin) or tempered(dict(zip(values, np.bincount(place, tokens, len(values)))))
+        places.append(place)
+        shares.append(np.array([wanted.get(value, 0.0) for value in values], float))
+    probability, weight = sampling_rates(tokens, rake(tokens, shares, places), token_share)
+    rates = zip(*(table[name].to_pylist() for name in NAMES), probability.tolist(), weight.tolist())
+    schema = ", ".join(f"{name} string" for name in NAMES) + ", mix_probability double, mix_weight double"
+    return F.broadcast(cells.sparkSession.createDataFrame(list(rates), schema))
+
+
+def rates_by_joins(cells: DataFrame, targets: Targets, token_share: float) -> DataFrame:
+    """The same as ``rates_in_memory`` for any number of cells: every value has a factor, found by grouped sums and joins."""
+    spark, factors = cells.sparkSession, {}
+    for margin, name in zip(MARGINS, NAMES):
+        sums = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("n"))
+        if given := targets.get(margin):
+            own = spark.createDataFrame([(value, float(share)) for value, share in given.items()], f"{name} string, wanted double")
+            sums = sums.join(own, name, "left").withColumn("wanted", F.coalesce("wanted", F.lit(0.0)))
+        else:
+            sums = sums.withColumn("wanted", F.pow("n", F.lit(TEMPERATURE)))
+        factors[name] = materialize(sums.select(name, "wanted", F.lit(1.0).alias(f"{name}_factor")), "mixture-factors")
+
+    def scaled(names: Sequence[str]) -> DataFrame:
+        table = cells.withColumn("ratio", F.lit(1.0))
+        for name in names:
+            table = table.join(factors[name].drop("wanted"), name).withColumn("ratio", F.col("ratio") * F.col(f"{name}_factor"))
+        return table.select(*NAMES, "tokens", "ratio")
+
+    for _ in range(ROUNDS):
+        settled = True
+        for name in NAMES:
+            factor, others = f"{name}_factor", scaled([x for x in NAMES if x != name])
+            margins = others.groupBy(name).agg(F.sum(F.col("tokens") * F.col("ratio")).alias("margin"))
+            new = F.coalesce(F.try_divide("wanted", "margin"), F.lit(0.0)).alias(factor)
+            step = factors[name].withColumnRenamed(factor, "old").join(margins, name).select(name, "wanted", "old", new)
+            step = materialize(step, "mixture-factors")
+            change = F.try_divide(factor, "old")
+            least, most = step.where(F.col(factor) > 0).agg(F.min(change), F.max(change)).first()
+            settled = settled and (least is None or most <= least * (1 + 1e-7))
+            factors[name] = step.drop("old")
+        if settled:
+            break
+    ratios = materialize(scaled(NAMES), "mixture-ratios")
+    ratio, rate = F.col("ratio"), 0.0
+    total, least = ratios.agg(F.sum("tokens"), F.min(F.when(ratio > 0, ratio))).first()
+    while least:
+        whole = ratio * rate >= 1
+        taken = F.sum(F.when(whole, F.col("tokens")).otherwise(0))
+        taken, rest = ratios.agg(taken, F.sum(F.when(whole, 0.0).otherwise(F.col("tokens") * ratio))).first()
+        # Cells that are taken whole leave more to the others, which may make these whole in turn.
+        higher = min((token_share * total - taken) / rest, 1 / least) if rest else rate
+        if higher <= rate * (1 + 1e-12):
+            break
+        rate = higher
+    probability, weight = F.least(ratio * rate, F.lit(1.0)), F.greatest(ratio * rate, F.lit(1.0))
+    return ratios.select(*NAMES, probability.alias("mix_probability"), weight.alias("mix_weight"))
+
+
+def drawn(seed: int) -> Column:
+    """A number from 0 to below 1 that depends on the row's doc_id and text alone."""
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
 def sample_mixture(
     documents: DataFrame,
     *,
-    targets: Mapping[str, Mapping[str, float]] | None = None,
+    targets: Targets | None = None,
     token_share: float = TOKEN_SHARE,
     topics: Mapping[str, Sequence[str]] = TOPIC_TERMS,
     seed: int = 42,
+    most_in_memory: int = CELLS_IN_MEMORY,
 ) -> DataFrame:
     """Sampled rows with all their columns, and ``mix_topic``, ``mix_tokens``, ``mix_probability``, ``mix_weight``.
 
     ``targets`` gives shares of tokens by value for ``source``, ``lang`` or ``topic``; what is
-    not given is tempered from the actual shares. The ``MOST_VALUES`` largest values of each
-    have shares of their own and the rest share one, so the table of cells is bounded. A null source or
-    language is a value like any other. Tokens are estimated from the text's bytes, and a text
-    without any counts as one token. Whether a row is taken depends on its doc_id, its text and
+    ``targets`` gives shares of tokens by value for ``source``, ``lang`` or ``topic``; values that it
+    leaves out of one of these get none. What is not given at all is tempered from the actual shares. Every value
+    counts by itself, however many there are, and a null source or language is a value like any other.
+    Up to ``most_in_memory`` cells are raked in memory and more by joins. Tokens are estimated from the text's
+    bytes, and a text without any counts as one token. Whether a row is taken depends on its doc_id, its text and
     the seed alone, so repeated rows go together. An empty table stays empty.
     """
     size = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / BYTES_PER_TOKEN), F.lit(1))
@@ -102,37 +183,7 @@ def sample_mixture(
         "mix_tokens": size,
     }
     described = documents.withColumns(columns)
-    names = [f"mix_{margin}" for margin in MARGINS]
-    sums = materialize(described.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "mixture-cells")
-
-    values, shares = [], []
-    for margin, name in zip(MARGINS, names):
-        largest = sums.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(MOST_VALUES).collect()
-        own = [row[0] for row in largest] + [OTHER]
-        total = sums.agg(F.sum("tokens")).first()[0] or 0
-        actual = dict(largest) | {OTHER: total - sum(row[1] for row in largest)}
-        wanted = (targets or {}).get(margin) or tempered(actual)
-        values.append(own)
-        shares.append(np.array([wanted.get(value, 0.0) for value in own], float))
-
-    def pooled(name: str, kept: list[str]) -> Column:
-        return F.when(F.col(name).isin(kept), F.col(name)).otherwise(OTHER).alias(name)
-
-    places = [{value: k for k, value in enumerate(own)} for own in values]
-    tokens = np.zeros([len(own) for own in values])
-    pooled_names = [pooled(name, own) for name, own in zip(names, values)]
-    cells = sums.select(*pooled_names, "tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).collect()
-    for row in cells:
-        tokens[tuple(place[value] for place, value in zip(places, row))] = row.tokens
-    probability, weight = sampling_rates(tokens, rake(tokens, shares), token_share)
-    rates = [
-        (*row[:3], float(probability[at]), float(weight[at]))
-        for row in cells
-        for at in [tuple(place[value] for place, value in zip(places, row))]
-    ]
-    schema = ", ".join(f"{name} string" for name in names) + ", mix_probability double, mix_weight double"
-    # At most (MOST_VALUES + 1) squared rows for each topic, and no more than there are cells.
-    table = F.broadcast(documents.sparkSession.createDataFrame(rates, schema))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    pooled_rows = described.withColumns({name: pooled(name, own) for name, own in zip(names, values)})
-    return pooled_rows.join(table, names).where(drawn < F.col("mix_probability")).drop("mix_source", "mix_lang")
+    cells = materialize(described.groupBy(*NAMES).agg(F.sum("mix_tokens").alias("tokens")), "mixture-cells")
+    rates_of = rates_in_memory if cells.count() <= most_in_memory else rates_by_joins
+    rates = rates_of(cells, targets or {}, token_share)
+    return described.join(rates, NAMES).where(drawn(seed) < F.col("mix_probability")).drop("mix_source", "mix_lang")

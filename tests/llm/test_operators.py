@@ -238,6 +238,23 @@ def test_raking_meets_all_margins_and_sampling_follows(spark, odd, empty, small_
     assert mixture.sample_mixture(empty).count() == 0
 
 
+def test_every_one_of_many_sources_has_its_share(spark):
+    rows = [(k, f"text {k:06d}", "en" if k % 3 else "de", f"source{k % 500}") for k in range(5000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rates = mixture.sample_mixture(documents).select("mix_probability", "mix_weight").distinct().collect()
+    rates = [row.mix_probability * row.mix_weight for row in rates]
+    assert max(rates) < 1.5 * min(rates)
+    targets = {"source": {"source499": 1, "source7": 3}}
+    kept = mixture.sample_mixture(documents, targets=targets, token_share=0.001)
+    assert {row.source for row in kept.collect()} <= {"source499", "source7"}
+    found = []
+    for most in (10_000, 0):
+        sample = mixture.sample_mixture(documents.where("doc_id % 7 < 5"), targets={"lang": {"de": 2, "en": 1}}, most_in_memory=most)
+        found.append({row.doc_id: (row.mix_probability, row.mix_weight) for row in sample.collect()})
+    assert found[0].keys() == found[1].keys()
+    assert np.allclose(list(found[0].values()), [found[1][k] for k in found[0]], rtol=1e-5)
+
+
 def test_resampling_prefers_texts_like_the_target(spark, odd, empty):
     rng = random.Random(8)
     text = lambda words: " ".join(rng.choices(words, k=60))
