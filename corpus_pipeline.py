@@ -29,8 +29,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have tempered shares of the tokens."""
-    return mixture.sample_mixture(docs).select(docs.columns)
+    """A sample in which sources, languages and topics have tempered shares of the tokens; rare documents may repeat."""
+    return mixture.repeat_by_weight(mixture.sample_mixture(docs)).select(docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

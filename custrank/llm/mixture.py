@@ -187,3 +187,13 @@ def sample_mixture(
     rates_of = rates_in_memory if cells.count() <= most_in_memory else rates_by_joins
     rates = rates_of(cells, targets or {}, token_share)
     return described.join(rates, NAMES).where(drawn(seed) < F.col("mix_probability")).drop("mix_source", "mix_lang")
+
+
+def repeat_by_weight(sample: DataFrame, *, seed: int = 43) -> DataFrame:
+    """The rows of a sampled mixture, each as often as its ``mix_weight`` says, so that plain rows have the target shares.
+
+    The fraction of a weight is the probability of one more copy.
+    """
+    weight = F.col("mix_weight")
+    copies = F.floor(weight) + (drawn(seed) < weight - F.floor(weight)).cast("long")
+    return sample.withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).drop("mix_copy")

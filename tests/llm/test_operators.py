@@ -238,6 +238,15 @@ def test_raking_meets_all_margins_and_sampling_follows(spark, odd, empty, small_
     assert mixture.sample_mixture(empty).count() == 0
 
 
+def test_repeated_rows_give_rare_cells_their_target_share(spark):
+    rows = [(k, f"text {k:06d}", "en", "rare" if k % 10 == 0 else "common") for k in range(4000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    targets = {"source": {"rare": 1, "common": 1}}
+    sample = mixture.repeat_by_weight(mixture.sample_mixture(documents, targets=targets))
+    counts = dict(sample.groupBy("source").count().collect())
+    assert abs(counts["rare"] / sum(counts.values()) - 0.5) < 0.03
+
+
 def test_every_one_of_many_sources_has_its_share(spark):
     rows = [(k, f"text {k:06d}", "en" if k % 3 else "de", f"source{k % 500}") for k in range(5000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
