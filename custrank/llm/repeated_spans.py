@@ -38,17 +38,19 @@ def sentences_of(text: str) -> list[str]:
 
 
 def spans_of(text: str, least_sentences: int, least_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first sentence, sentence after the last) of the shortest run from each sentence that is long enough.
+    """(hash, first sentence, sentence after the last) of the shortest long enough runs from and up to each sentence.
 
-    White space and letter case don't matter. Runs that the text's end cuts short are left out.
+    White space and letter case don't matter. A text that is long enough is covered by its runs from start to end.
     """
     words = [sentence.lower().split() for sentence in sentences_of(text)]
     before = np.cumsum([0, *map(len, words)])
     flat = [word for own in words for word in own]
-    ends = np.maximum(np.searchsorted(before, before[:-1] + least_words), np.arange(len(words)) + least_sentences)
-    for start, end in enumerate(ends.tolist()):
-        if end > len(words):
-            return
+    places = np.arange(len(words))
+    ends = np.maximum(np.searchsorted(before, before[:-1] + least_words), places + least_sentences)
+    starts = np.minimum(np.searchsorted(before, before[1:] - least_words, "right") - 1, places + 1 - least_sentences)
+    runs = {(start, end) for start, end in enumerate(ends.tolist()) if end <= len(words)}
+    runs |= {(start, end) for end, start in enumerate(starts.tolist(), 1) if start >= 0}
+    for start, end in sorted(runs):
         run = " ".join(flat[before[start] : before[end]])
         yield xxhash.xxh64_intdigest(run.encode("utf-8", "surrogatepass")) - (1 << 63), start, end
 

@@ -222,6 +222,15 @@ def test_repeated_passages_are_cut_and_clean_texts_left(spark, odd, empty):
     repeated_spans.remove_repeated_spans(odd).collect()
 
 
+def test_copies_lose_their_last_short_sentences(spark):
+    rng = random.Random(11)
+    sentence = lambda n: " ".join("".join(rng.choices("klmnoprst", k=6)) for _ in range(n)).capitalize() + ". "
+    texts = ["".join(map(sentence, lengths)) for lengths in ([12, 12, 3, 2], [30, 4], [9, 9, 9, 9, 1], [3, 18])]
+    documents = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string")
+    found = repeated_spans.remove_repeated_spans(documents).collect()
+    assert {(row.doc_id, row.text) for row in found} == {(k, "") for k in range(4, 8)}
+
+
 def test_raking_meets_all_margins_and_sampling_follows(spark, odd, empty, small_folder):
     tokens = np.random.default_rng(7).uniform(1, 9, (3, 4, 2))
     targets = [np.array([1, 2, 3]), np.array([4, 3, 2, 1]), np.array([1, 1])]
