@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,44 @@ LONG_SENTENCE = 20
 # A sentence with the white space after it: up to an end mark before white space, or to the end of the line.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|(?=\n)|\Z)\s*")
 CLAUSE = re.compile(r".*?(?:[,;:](?=\s)|\Z)\s*", re.DOTALL)
+WORDS_TO_CUT = 10
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+LETTERS = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED = re.compile(f"[{LETTERS}]")
+WORD = re.compile(rf"\s*(?:[{LETTERS}]|[^\s{LETTERS}]+)\s*")
+SPACED_WORD = re.compile(r"\s*\S+\s*")
+
+
+def unspaced(text: str) -> bool:
+    return not text.isascii() and UNSPACED.search(text) is not None
+
+
+def words_of(text: str) -> list[str]:
+    """The words with the white space around them; in scripts without spaces between words each letter is one."""
+    return WORD.findall(text) if unspaced(text) else SPACED_WORD.findall(text)
+
+
+def cut_at_words(part: str) -> list[str]:
+    """A part of ``LONG_SENTENCE`` words or more, cut after the word with the smallest hash of every ``WORDS_TO_CUT`` in a row.
+
+    So equal passages are cut alike, but for their edges, whatever stands around them.
+    """
+    if not unspaced(part) and len(part.split()) < LONG_SENTENCE or len(words := words_of(part)) < LONG_SENTENCE:
+        return [part]
+    hashes = np.array([xxhash.xxh32_intdigest(word.strip().lower().encode("utf-8", "surrogatepass")) for word in words[:-1]])
+    smallest = sliding_window_view(hashes, WORDS_TO_CUT).argmin(axis=1)
+    ends = np.unique(smallest + np.arange(len(smallest))) + 1
+    return ["".join(words[a:b]) for a, b in pairwise([0, *ends.tolist(), len(words)])]
 
 
 def sentences_of(text: str) -> list[str]:
-    """The text cut into sentences that join to the text again; those of over ``LONG_SENTENCE`` words are cut at clauses."""
+    """The text cut into sentences that join to the text again; long ones are cut at clauses, and long clauses at words."""
     parts = []
     for sentence in SENTENCE.findall(text):
         if len(sentence) > 2 * LONG_SENTENCE and sentence.count(" ") >= LONG_SENTENCE:
-            parts += [clause for clause in CLAUSE.findall(sentence) if clause]
+            parts += [part for clause in CLAUSE.findall(sentence) if clause for part in cut_at_words(clause)]
         elif sentence:
-            parts.append(sentence)
+            parts += cut_at_words(sentence)
     return parts
 
 
@@ -42,7 +72,10 @@ def spans_of(text: str, least_sentences: int, least_words: int) -> Iterator[tupl
 
     White space and letter case don't matter. A text that is long enough is covered by its runs from start to end.
     """
-    words = [sentence.lower().split() for sentence in sentences_of(text)]
+    if unspaced(text):
+        words = [[word.strip() for word in words_of(sentence.lower())] for sentence in sentences_of(text)]
+    else:
+        words = [sentence.lower().split() for sentence in sentences_of(text)]
     before = np.cumsum([0, *map(len, words)])
     flat = [word for own in words for word in own]
     places = np.arange(len(words))
@@ -92,8 +125,7 @@ def remove_repeated_spans(
     """Documents with repeated text: ``doc_id``, ``text`` without it, ``removed_text``, ``n_sentences``, ``n_removed``.
 
     Documents without repeated runs, such as null, empty or short ones, are not returned. A
-    full copy of an earlier document loses all its text but for sentences at its end or start that no
-    run covers.
+    full copy of an earlier document of ``least_words`` words or more loses all its text.
     """
     found = repeated_spans(documents, least_sentences=least_sentences, least_words=least_words)
     found = materialize(found.toDF("found_id", "found_key", "spans"), "repeated-spans")

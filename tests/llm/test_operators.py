@@ -231,6 +231,24 @@ def test_copies_lose_their_last_short_sentences(spark):
     assert {(row.doc_id, row.text) for row in found} == {(k, "") for k in range(4, 8)}
 
 
+def test_repeated_passages_without_marks_or_spaces_are_found(spark):
+    rng = random.Random(12)
+    spaced = lambda n: " ".join("".join(rng.choices("klmnoprst", k=6)) for _ in range(n)) + " "
+    # Random letters, no real text.
+    unspaced = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    texts = []
+    for text in (spaced, unspaced):
+        passage, single = text(80), text(20)
+        texts += [text(40) + passage + text(40), text(33) + passage + text(55), single, single]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row for row in repeated_spans.remove_repeated_spans(documents).collect()}
+    assert found.keys() == {1, 3, 5, 7}
+    assert found[3].text == found[7].text == ""
+    assert len(found[1].removed_text.split()) >= 60 and found[1].removed_text in texts[0]
+    assert len(found[5].removed_text) >= 60 and found[5].removed_text in texts[4]
+    assert all("".join(repeated_spans.sentences_of(x)) == x for x in [*texts, " \n ", "  " + texts[0], "\u4e00 a\u4e01\n" * 30])
+
+
 def test_raking_meets_all_margins_and_sampling_follows(spark, odd, empty, small_folder):
     tokens = np.random.default_rng(7).uniform(1, 9, (3, 4, 2))
     targets = [np.array([1, 2, 3]), np.array([4, 3, 2, 1]), np.array([1, 1])]
