@@ -24,18 +24,24 @@ ROUNDS = 200
 BYTES_PER_TOKEN = 4
 TEMPERATURE = 0.7
 TOKEN_SHARE = 0.5
-# Topics by terms, exactly as written: a text has the first topic of which it holds a term, or else is general prose.
-TOPIC_TERMS = {
-    "legal": ["License", "license", "Copyright", "copyright", "warrant"],
-    "contact": ["@"],
-    "web": ["http://", "https://", "www."],
-    "tabular": [" | "],
+# Terms in any letter case, and a pattern that a text with one of them must match too. A text has the first topic that
+# fits, or else is general prose. Looking for plain terms first spares most texts the slower patterns.
+TOPICS = {
+    "legal": (["license", "licence", "copyright", "warrant"], None),
+    "contact": (["@"], r"[\w.]@\w+\.\w"),
+    "web": (["http://", "https://", "www."], None),
+    "tabular": ([" | "], None),
 }
 GENERAL = "general"
+Topics = Mapping[str, tuple[Sequence[str], str | None]]
 
 
-def topic_of(text: Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) -> Column:
-    found = [F.when(F.contains(text, F.lit(term)), F.lit(topic)) for topic, own in terms.items() for term in own]
+def topic_of(text: Column, topics: Topics = TOPICS) -> Column:
+    lowered, found = F.lower(text), []
+    for topic, (terms, pattern) in topics.items():
+        for term in terms:
+            holds = F.contains(lowered, F.lit(term))
+            found.append(F.when(holds & text.rlike(pattern) if pattern else holds, F.lit(topic)))
     return F.coalesce(*found, F.lit(GENERAL))
 
 
@@ -161,7 +167,7 @@ def sample_mixture(
     *,
     targets: Targets | None = None,
     token_share: float = TOKEN_SHARE,
-    topics: Mapping[str, Sequence[str]] = TOPIC_TERMS,
+    topics: Topics = TOPICS,
     seed: int = 42,
     most_in_memory: int = CELLS_IN_MEMORY,
 ) -> DataFrame:

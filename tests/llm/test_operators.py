@@ -291,6 +291,16 @@ def test_every_one_of_many_sources_has_its_share(spark):
     assert np.allclose(list(found[0].values()), [found[1][k] for k in found[0]], rtol=1e-5)
 
 
+def test_topics_in_any_letter_case(spark):
+    # Made-up texts; the address belongs to nobody.
+    texts = {
+        "NO WARRANTY": "legal", "a licence": "legal", "LICENSE": "legal", "to ann.b@example.org": "contact", "2 @ 3": "general",
+        "HTTP://x": "web", "@you see www.x": "web", "a | b": "tabular", "": "general",
+    }
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert dict(rows.select("text", mixture.topic_of(F.col("text"))).collect()) == texts
+
+
 def test_resampling_prefers_texts_like_the_target(spark, odd, empty):
     rng = random.Random(8)
     text = lambda words: " ".join(rng.choices(words, k=60))
