@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from custrank.llm import (
+    chunked_bpe,
     components,
     contamination,
+    filter_audit,
     importance,
     jobs,
     language,
@@ -20,6 +22,7 @@ from custrank.llm import (
     repeated_spans,
     shards,
     simhash,
+    target_resampling,
     token_planes,
     toxicity,
     vector_search,
@@ -337,3 +340,136 @@ def test_toxicity_chain_on_held_out_texts(spark, odd, empty):
 
 def test_checksums_are_of_the_written_ids(spark, small_folder):
     assert jobs.encoded_tokens(spark, small_folder).count() == jobs.table(spark, small_folder, "documents").count()
+
+
+def test_unions_and_intersections_of_ascending_lists():
+    rng = random.Random(21)
+    for _ in range(300):
+        lists = [sorted(rng.sample(range(60), rng.randint(0, 40))) for _ in range(rng.randint(0, 5))]
+        assert filter_audit.union(lists) == sorted(set().union(*lists))
+        if len(lists) > 1:
+            assert filter_audit.common(*lists[:2]) == sorted(set(lists[0]) & set(lists[1]))
+    places = list(range(0, 900, 3))
+    assert [filter_audit.gallop(places, 5, bound) for bound in (0, 16, 450, 897, 898, 2000)] == [5, 6, 150, 299, 300, 300]
+
+
+def test_filters_in_every_order_match_brute_force(spark, empty, monkeypatch):
+    monkeypatch.setattr(filter_audit, "RANGE_ROWS", 50)
+    rng = random.Random(22)
+    rows = [(rng.choice(["a", "a", "a", "b", ""]), k // 2 if k % 9 else None, *[rng.random() < x for x in (0.5, 0.3, 0.1)], k % 5 == 0 or None) for k in range(400)]
+    table = spark.createDataFrame(rows, "part string, doc_id long, X boolean, Y boolean, Z boolean, good boolean")
+    found = {(row.part, row.filter_order, row.step): row for row in filter_audit.audit_filters(table, ["X", "Y", "Z"], ["good"]).collect()}
+    assert len(found) == 3 * 6 * 3
+    orders = ["XYZ", "XZY", "YXZ", "YZX", "ZXY", "ZYX"]
+    removed = {}
+    for part in ("a", "b", ""):
+        for order in orders:
+            left = [row for row in rows if row[0] == part]
+            for step, name in enumerate(order, 1):
+                fails = lambda row, f: row["XYZ".index(f) + 2]
+                gone = [row for row in left if fails(row, name)]
+                left = [row for row in left if not fails(row, name)]
+                own = [row for row in rows if row[0] == part and fails(row, name)]
+                only = [row for row in own if sum(row[2:5]) == 1]
+                removed.setdefault((part, name), []).append(len(gone))
+                row = found[part, order, step]
+                counts = (row.kept, row.removed, row.redundant, row.unique_fails, row.good_lost)
+                assert counts == (len(left), len(gone), len(own) - len(gone), len(only), sum(bool(x[5]) for x in gone))
+    assert all(row.shapley == sum(removed[part, order[step - 1]]) for (part, order, step), row in found.items())
+    no_flags = empty.select(F.lit("").alias("part"), "doc_id", F.lit(True).alias("X"))
+    assert filter_audit.audit_filters(no_flags, ["X"]).count() == 0
+
+
+def test_text_checks_and_repeats(spark):
+    # Made-up texts, each failing some checks.
+    texts = {
+        1: ("w1 " * 250, "B"), 2: (" ".join(f"w{k}" for k in range(250)), ""), 3: ("A" * 9 + " b" * 200, "BC"), 4: ("a|b", "AD"), 5: (None, "A"),
+        6: ("", "AE"), 7: ("a|b", "ADE"), 8: ("  x\u000b ", "A"), 9: ("ÉÉ " + " ".join(f"v{k}" for k in range(199)), ""),
+    }
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in texts.items()], "doc_id long, text string")
+    checked = rows.select("doc_id", F.coalesce("text", F.lit("")).alias("key"), *[x.alias(n) for n, x in filter_audit.text_checks(F.col("text")).items()])
+    found = {row.doc_id: "".join(n for n in "ABCDE" if row[n]) for row in filter_audit.with_repeats(checked, "key", "E").collect()}
+    assert found == {k: fails for k, (_, fails) in texts.items()}
+
+
+def test_filter_interactions_of_all_documents(spark, small_folder, odd_folder):
+    for folder in (small_folder, odd_folder):
+        documents = jobs.table(spark, folder, "documents")
+        rows = jobs.filter_interactions(spark, folder).collect()
+        sizes = dict(documents.groupBy(F.coalesce("source", F.lit("")).alias("part")).count().collect())
+        assert len(rows) == 600 * len(sizes)
+        assert all(row.kept + row.removed == sizes[row.part] for row in rows if row.step == 1)
+
+
+def slow_runs(text, longest):
+    words, word = [], ""
+    for c in (text or "") + " ":
+        c = c.lower() if "A" <= c <= "Z" else c
+        if c.isascii() and not c.isdigit() and not c.islower():
+            words += [word] if word else []
+            word = ""
+        else:
+            word += c
+    return len(words), [" ".join(words[k : k + n]) for n in range(1, longest + 1) for k in range(len(words) - n + 1)]
+
+
+def test_runs_of_words():
+    rng = random.Random(23)
+    for text in ["", "\x00", "ÉA-b9  c", *["".join(rng.choices("aB9 .\né　\U0001f642", k=40)) for _ in range(200)]]:
+        for longest in (1, 3):
+            assert target_resampling.word_runs(text, longest) == slow_runs(text, longest)
+
+
+def test_draws_by_gain_match_brute_force(spark, odd, odd_rows, empty):
+    from collections import Counter
+    from hashlib import sha256
+    from math import floor, log
+    from zlib import crc32
+
+    rng = random.Random(24)
+    rows = [*odd_rows, *[(100 + k, " ".join(rng.choices(["tree", "leaf", "Root", "zz", "qq"], k=rng.randint(15, 40))), None, None, None, None, None) for k in range(120)]]
+    documents, target = spark.createDataFrame(rows, odd.schema), ["tree leaf tree", None, "Leaf bark"]
+    for longest in (1, 2):
+        bucket = lambda text: [crc32(run.encode()) % 500 for run in slow_runs(text, longest)[1]]
+        raw, wanted = (Counter(b for text in texts for b in bucket(text)) for texts in ([row[1] for row in rows], target))
+        s, t = raw.total() + 500, wanted.total() + 500
+        gain = {b: floor(1000 * log((wanted[b] + 1) * s / ((raw[b] + 1) * t))) for b in raw}
+        scored = []
+        for row in rows:
+            h = int(sha256(f"7:{'' if row[0] is None else row[0]}".encode()).hexdigest()[:8], 16)
+            weight = sum(gain[b] for b in bucket(row[1]))
+            scored.append([row[0], len(bucket(row[1])), weight, weight + floor(-1000 * log(-log((h + 0.5) / 2**32))), None, slow_runs(row[1], 1)[0]])
+        able = sorted((row for row in scored if row[5] >= 20), key=lambda row: (-row[3], row[0]))
+        for rank, row in enumerate(able[: 30 * len(able) // 100], 1):
+            row[4] = rank
+        targets = spark.createDataFrame([(text,) for text in target], "text string")
+        found = target_resampling.resample_to_target(documents, targets, seed=7, percent=30, longest=longest, buckets=500)
+        key = lambda row: tuple((x is not None, x) for x in row)
+        assert sorted(map(tuple, found.collect()), key=key) == sorted((tuple(row[:5]) for row in scored), key=key)
+    assert target_resampling.resample_to_target(empty, targets, seed=7, percent=30).count() == 0
+
+
+def test_parts_of_texts_give_the_same_ids(spark, odd, odd_rows, empty):
+    from pathlib import Path
+
+    path = jobs.tokenizer_path(jobs.RANKS_FILE)
+    plain = chunked_bpe.encoding(Path(path).read_text(), chunked_bpe.PATTERN)
+    rng = random.Random(25)
+    pieces = [" ", "  ", "\n", "\t", "a", "Bc", "é", "'s", "'re", "'", "'l", "1", "..", "\x1f", " ", "　", "一丁", "\U0001f642", "x y ", "wwwwwwww"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 200))) for _ in range(400)]
+    texts += ["x" * 700, "a " + "x" * 300 + " b c d" * 40, " " * 333 + "a", "ab " * 150 + " " * 90 + "cd " * 50]
+    rows = [*[(row[0], row[1]) for row in odd_rows], *enumerate(texts, 100), (100, texts[0]), (500, texts[-1]), (None, texts[-1])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    encoded = chunked_bpe.encode_texts(documents, path, chunk_chars=50, overlap_chars=12)
+    found = chunked_bpe.decode_texts(encoded, path).collect()
+    key = lambda row: (row[0] is not None, row[0], row[1])
+    wanted = sorted(((k, plain.encode_ordinary(text or ""), (text or "").encode()) for k, text in rows), key=key)
+    assert sorted(((row.doc_id, row.ids, bytes(row.octets)) for row in found), key=key) == wanted
+    parts = chunked_bpe.stitched_parts(documents.where("length(text) > 50").withColumn("text_key", F.sha2("text", 256)), chunked_bpe.PATTERN, 50, 12)
+    assert parts.count() > 1000
+    assert chunked_bpe.encode_texts(empty, path).count() == 0
+
+
+def test_multilingual_checksums(spark, small_folder):
+    texts = dict(jobs.table(spark, small_folder, "documents").select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)).collect())
+    assert {row.doc_id: row.decoded_sha256 for row in jobs.multilingual_tokens(spark, small_folder).collect()} == texts
