@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,7 @@ from custrank.llm.chunks import text_chunks, texts_of
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 14
 OVERLAP_CHARS = 1 << 9
+DECODED_ROWS = 256
 # A match may look at so many characters from its start on, or at one after its end.
 LOOKAHEAD = 3
 
@@ -41,9 +43,19 @@ def encoding(ranks: str, pattern: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=2)
-def raw_bytes(ranks: str) -> dict[int, bytes]:
-    """The bytes of each token id."""
-    return {int(rank): base64.b64decode(token) for token, rank in map(str.split, ranks.splitlines())}
+def raw_bytes(ranks: str) -> pa.BinaryArray:
+    """The bytes of each token, by id."""
+    tokens = {int(rank): base64.b64decode(token) for token, rank in map(str.split, ranks.splitlines())}
+    return pa.array([tokens.get(k) for k in range(max(tokens) + 1)], pa.binary())
+
+
+def concatenated(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of all tokens of each list, one after another."""
+    found = tokens.take(ids.flatten())  # these lie one after another in memory already
+    _, starts, octets = found.buffers()
+    ends = np.cumsum([0, *ids.value_lengths().to_pylist()])
+    cuts = np.frombuffer(starts, np.int32)[ends] if len(found) else np.zeros(len(ends), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts), octets])
 
 
 def boundaries(text: str, pattern: str) -> list[int]:
@@ -148,9 +160,11 @@ def decode_texts(encoded: DataFrame, ranks_file: str) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(Path(ranks_file).read_text(encoding="ascii"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        octets_of = raw_bytes(ranks.value).__getitem__
+        tokens = raw_bytes(ranks.value)
         for batch in batches:
-            octets = [b"".join(map(octets_of, ids)) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(octets, pa.binary())], [*batch.schema.names, "octets"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                columns = [*part.columns, concatenated(part.column("ids"), tokens)]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "octets"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, octets binary")
