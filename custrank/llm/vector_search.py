@@ -22,31 +22,35 @@ from custrank.session import materialize
 SCALE = 256
 BLOCK_VECTORS = 1 << 14
 QUERY_VECTORS = 1 << 8
-LARGEST_COMPONENT = 1 << 20
+# Quantised components and scores beyond these limits count as the limit.
+LARGEST_COMPONENT = 1 << 59
+LARGEST_SCORE = (1 << 63) - 1
 
 
 def quantised(vectors: DataFrame, vector_column: str) -> DataFrame:
     """``vec_id`` and ``vector``, every component x as floor(256 x).
 
     Left out are rows without vec_id and vectors that are null or empty, or that hold a component
-    which is null, not finite or of ``LARGEST_COMPONENT`` or more.
+    which is null or not finite.
     """
     components = F.col(vector_column).cast("array<double>")
-    usable = F.forall(components, lambda x: F.coalesce(F.abs(x) < LARGEST_COMPONENT, F.lit(False)))
+    usable = F.forall(components, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    limit = F.lit(float(LARGEST_COMPONENT))
+    whole = F.transform(components, lambda x: F.floor(F.greatest(F.least(x * SCALE, limit), -limit)))
     return vectors.where(usable & (F.size(components) > 0) & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long"), F.transform(components, lambda x: F.floor(x * SCALE).cast("int")).alias("vector")
+        F.col("vec_id").cast("long"), whole.alias("vector")
     )
 
 
 def packed(vectors: DataFrame, rows: int) -> DataFrame:
-    """Rows of up to ``rows`` vectors of one length: ``length``, ``ids`` and ``numbers`` as 64- and 32-bit integers."""
+    """Rows of up to ``rows`` vectors of one length: ``length``, ``ids`` and ``numbers`` as 64-bit integers."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
 
         def row(length: int, ids: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
             order = np.argsort(ids, kind="stable")
-            columns = [[length], [ids[order].astype("<i8").tobytes()], [numbers[order].astype("<i4").tobytes()]]
+            columns = [[length], [ids[order].astype("<i8").tobytes()], [numbers[order].astype("<i8").tobytes()]]
             return pa.RecordBatch.from_pydict(dict(zip(("length", "ids", "numbers"), columns)))
 
         for batch in batches:
@@ -78,7 +82,7 @@ def slice_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packed vectors as bitmaps: for every attribute, one per bit of its height above the block's lowest value."""
     for batch in batches:
         for length, ids, numbers in zip(*(column.to_pylist() for column in batch.columns)):
-            numbers = np.frombuffer(numbers, "<i4").reshape(-1, length).astype(np.int64)
+            numbers = np.frombuffer(numbers, "<i8").reshape(-1, length)
             heights = (numbers - numbers.min()).T
             width = max(1, int(heights.max()).bit_length())
             slices = np.stack([bitmaps((heights >> bit & 1).astype(bool)) for bit in range(width)], axis=1)
@@ -103,7 +107,7 @@ class SlicedBlock:
         columns: dict[int, list[np.ndarray]] = {}
         for power in range(int(size.max()).bit_length()):
             chosen = np.flatnonzero(size >> power & 1)
-            for bit in range(self.width):
+            for bit in range(self.width if len(chosen) else 0):
                 columns.setdefault(power + bit, []).append(self.slices[negative[chosen], chosen, bit])
         sums, place = [], 0
         while columns:
@@ -120,7 +124,7 @@ class SlicedBlock:
             if not carried:
                 del columns[place + 1]
             place += 1
-        constant = self.lowest * int(query.sum()) - ((1 << self.width) - 1) * int(size[query < 0].sum())
+        constant = self.lowest * sum(query.tolist()) - ((1 << self.width) - 1) * sum(size[query < 0].tolist())
         return sums, constant
 
     def best(self, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +141,9 @@ class SlicedBlock:
         rows = [np.flatnonzero(np.unpackbits(x.view(np.uint8), bitorder="little")) for x in (chosen, tied)]
         # Ids ascend within a block, so the first of the tied rows have the smallest.
         rows = np.concatenate([rows[0], rows[1][: max(0, count - len(rows[0]))]])
-        values = np.full(len(rows), constant)
+        values = np.full(len(rows), constant, object)  # exact however large
         for power, bitmap in enumerate(sums):
-            values += (bitmap[rows >> 6] >> (rows & 63).astype("<u8") & np.uint64(1)).astype(np.int64) << power
+            values += (bitmap[rows >> 6] >> (rows & 63).astype("<u8") & np.uint64(1)).astype(object) << power
         return self.ids[rows], values
 
 
@@ -165,14 +169,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, *, count: int = 5, vec
                 if last != row:
                     last, block = row, SlicedBlock(*row)
                 found = []
-                asked = np.frombuffer(query_numbers, "<i4").reshape(-1, query_length).astype(np.int64)
+                asked = np.frombuffer(query_numbers, "<i8").reshape(-1, query_length)
                 for query_id, query in zip(np.frombuffer(query_ids, "<i8").tolist(), asked):
                     best, scores = block.best(query_id, query, count)
                     found.append((np.full(len(best), query_id), best, scores))
-                columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
+                types = (pa.int64(), pa.int64(), pa.decimal128(38, 0))
+                columns = [pa.array(np.concatenate(x), t) for x, t in zip(zip(*found), types)]
                 yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
-    found = index.crossJoin(queries.toDF("query_length", "query_ids", "query_numbers")).mapInArrow(search, "query_id long, vec_id long, score long")
+    found = index.crossJoin(queries.toDF("query_length", "query_ids", "query_numbers")).mapInArrow(search, "query_id long, vec_id long, score decimal(38,0)")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    score = F.greatest(F.least("score", F.lit(LARGEST_SCORE)), F.lit(-LARGEST_SCORE)).cast("long")
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -4,7 +4,7 @@ All texts here are made up for the tests.
 """
 
 import random
-from math import ceil
+from math import ceil, floor
 
 import numpy as np
 import pytest
@@ -194,21 +194,42 @@ def test_words_encoded_apart_give_the_same_ids():
     assert encoder.encode(texts) == [ids + encoder.end for ids in encoder.plain(texts)]
 
 
+def brute_force_neighbours(vectors):
+    whole = {k: [floor(256 * float(np.float32(x))) for x in v] for k, v in vectors.items()}
+    wanted = []
+    for q in (k for k in whole if k % 50 == 0):
+        others = [(-sum(a * b for a, b in zip(whole[q], v)), k) for k, v in whole.items() if k != q and len(v) == len(whole[q])]
+        wanted += [(q, rank, k, -score) for rank, (score, k) in enumerate(sorted(others)[:5], 1)]
+    return sorted(wanted)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = {k: rng.normal(size=6).round(1).tolist() for k in range(300)} | {300: [0.0] * 6, 301: [3.0, -2.0]}
-    rows = [*vectors.items(), (400, None), (401, [1.0, None]), (402, [float("nan")] * 6), (403, []), (None, [1.0] * 6)]
+    rows = [*vectors.items(), (400, None), (401, [1.0, None]), (402, [float("nan")] * 6), (403, []), (None, [1.0] * 6), (450, [float("inf")])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
     found = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
-    whole = {k: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for k, v in vectors.items()}
-    wanted = []
-    for q in range(0, 301, 50):
-        scores = sorted((-int(whole[q] @ v), k) for k, v in whole.items() if k != q and len(v) == 6)
-        wanted += [(q, rank, k, -score) for rank, (score, k) in enumerate(scores[:5], 1)]
-    assert [tuple(row) for row in found] == wanted
+    assert [tuple(row) for row in found] == brute_force_neighbours(vectors)
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_of_even_short_and_very_large_vectors(spark):
+    rng = np.random.default_rng(5)
+    one_hot = {k: [float(k % 7 == i) for i in range(7)] for k in range(60)}
+    even = {k: rng.choice([0.25, 0.5, -1.0, 2.0], 3).tolist() for k in range(100, 160)} | {200: [1.0, 1.0], 201: [0.0, -1.0]}
+    large = {k: (rng.normal(size=4) * 10.0 ** rng.integers(0, 8)).tolist() for k in range(250, 310)}
+    large |= {350: [0.5, 0.0, 0.0, 0.0], 351: [3e12, -1.0, 0.0, 0.0], 352: [-3e12, 2e6, 0.0, 1.0]}
+    vectors = one_hot | even | large
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    limit = vector_search.LARGEST_SCORE
+    wanted = [(*row[:3], max(-limit, min(limit, row[3]))) for row in brute_force_neighbours(vectors)]
+    assert [tuple(row) for row in found] == wanted
+    # The largest finite numbers still take part.
+    extreme = spark.createDataFrame([(0, [1.0]), (1, [3e38]), (2, [-3e38])], "vec_id long, embedding array<float>")
+    assert [row.vec_id for row in vector_search.nearest_vectors(extreme, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2]
+
+
 def test_repeated_passages_are_cut_and_clean_texts_left(spark, odd, empty):
     rng = random.Random(6)
     sentence = lambda: " ".join("".join(rng.choices("klmnoprst", k=6)) for _ in range(9)).capitalize() + ". "
