@@ -83,7 +83,7 @@ class RankingConfig:
     boosting_rounds: int = 250
     learning_rate: float = 0.05
     l2_regularization: float = 0.05
-    max_depth: int = 5
+    max_depth: int = 3
     min_rows_per_leaf: int = 20
     importance_repeats: int = 8
     stale_after_days: int = 180

@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrank.config import DEFAULT_CONFIG, RankingConfig
@@ -28,38 +29,54 @@ def _with_vector(matrix: DataFrame) -> DataFrame:
     return matrix.withColumn(VECTOR, array_to_vector(F.col("features")))
 
 
-def fit_value_model(train: DataFrame, label: str, config: RankingConfig = DEFAULT_CONFIG) -> GBTRegressionModel:
-    """Boosted regression trees on log(1 + max(label, 0))."""
-    data = _with_vector(train).select(VECTOR, F.log1p(F.greatest(F.col(label).cast("double"), F.lit(0.0))).alias("_y"))
-    data = data.persist()
+def boosted_trees(estimator: type[Estimator], config: RankingConfig) -> Estimator:
+    """A boosted-tree regressor or classifier with the settings of ``config``."""
+    return estimator(
+        maxIter=config.boosting_rounds,
+        stepSize=config.learning_rate,
+        maxDepth=config.max_depth,
+        minInstancesPerNode=config.min_rows_per_leaf,
+        seed=config.seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+    )
+
+
+def _fit(estimator: Estimator, train: DataFrame, target: Column) -> Model:
+    data = _with_vector(train).select(VECTOR, target.alias("_y")).persist()
     try:
-        model = GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol="_y",
-            maxIter=config.boosting_rounds,
-            stepSize=config.learning_rate,
-            maxDepth=config.max_depth,
-            minInstancesPerNode=config.min_rows_per_leaf,
-            seed=config.seed,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        ).fit(data)
+        return estimator.fit(data, {estimator.featuresCol: VECTOR, estimator.labelCol: "_y"})
     finally:
         data.unpersist()
-    return model
 
 
-def predict_value(model: GBTRegressionModel, matrix: DataFrame, out: str = "predicted_cltv") -> DataFrame:
-    scored = model.transform(_with_vector(matrix))
-    value = F.greatest(F.expm1(F.col("prediction")), F.lit(0.0))
-    return scored.withColumn(out, value).drop(VECTOR, "prediction")
+def fit_value_model(
+    train: DataFrame, label: str, config: RankingConfig = DEFAULT_CONFIG, estimator: Estimator | None = None
+) -> Model:
+    """A regression of log(1 + max(label, 0)), by boosted trees unless another ``estimator`` is given."""
+    target = F.log1p(F.greatest(F.col(label).cast("double"), F.lit(0.0)))
+    return _fit(estimator or boosted_trees(GBTRegressor, config), train, target)
+
+
+def value_output(model: Model, matrix: DataFrame, out: str = "model_output") -> DataFrame:
+    """Adds what the value model itself predicts, log(1 + value)."""
+    return model.transform(_with_vector(matrix)).withColumnRenamed("prediction", out).drop(VECTOR)
+
+
+def value_of(output: Column) -> Column:
+    """The value that a model output stands for, 0 or more."""
+    return F.greatest(F.expm1(output), F.lit(0.0))
+
+
+def predict_value(model: Model, matrix: DataFrame, out: str = "predicted_cltv") -> DataFrame:
+    return value_output(model, matrix, "_output").withColumn(out, value_of(F.col("_output"))).drop("_output")
 
 
 @dataclass(frozen=True)
 class PropensityModel:
     """A fitted classifier, or the training base rate when training rows hold one class only."""
 
-    classifier: GBTClassificationModel | None
+    classifier: Model | None
     base_rate: float | None
 
     def predict(self, matrix: DataFrame, out: str = "predicted_propensity") -> DataFrame:
@@ -70,28 +87,17 @@ class PropensityModel:
         return scored.withColumn(out, probability).drop(VECTOR, "prediction", "probability", "rawPrediction")
 
 
-def fit_propensity_model(train: DataFrame, label: str, config: RankingConfig = DEFAULT_CONFIG) -> PropensityModel:
+def fit_propensity_model(
+    train: DataFrame, label: str, config: RankingConfig = DEFAULT_CONFIG, estimator: Estimator | None = None
+) -> PropensityModel:
+    """A classifier by boosted trees, unless another ``estimator`` is given."""
     stats = train.agg(
         F.avg(F.col(label).cast("double")).alias("rate"), F.countDistinct(F.col(label)).alias("classes")
     ).first()
     if stats["classes"] is None or stats["classes"] < 2:
         return PropensityModel(None, float(stats["rate"] or 0.0))
-    data = _with_vector(train).select(VECTOR, F.col(label).cast("double").alias("_y")).persist()
-    try:
-        model = GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol="_y",
-            maxIter=config.boosting_rounds,
-            stepSize=config.learning_rate,
-            maxDepth=config.max_depth,
-            minInstancesPerNode=config.min_rows_per_leaf,
-            seed=config.seed,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        ).fit(data)
-    finally:
-        data.unpersist()
-    return PropensityModel(model, None)
+    classifier = estimator or boosted_trees(GBTClassifier, config)
+    return PropensityModel(_fit(classifier, train, F.col(label).cast("double")), None)
 
 
 @dataclass(frozen=True)
@@ -114,6 +120,10 @@ class ModelPaths:
     def spec(self) -> str:
         return f"{self.root}/spec"
 
+    @property
+    def correction(self) -> str:
+        return f"{self.root}/propensity_correction"
+
     @property
     def done(self) -> str:
         return f"{self.root}/run_metadata"

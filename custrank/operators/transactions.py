@@ -125,9 +125,7 @@ def rejection_reason() -> F.Column:
     )
 
 
-def clean_transactions(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """Typed, completed transactions with a customer and a valid date; copies kept."""
-    typed = typed_transactions(history, recent)
+def _kept(typed: DataFrame) -> DataFrame:
     kept = typed.where(
         F.col("customer_id").isNotNull()
         & F.col("transaction_date").isNotNull()
@@ -136,6 +134,21 @@ def clean_transactions(history: DataFrame, recent: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_COLUMNS)
 
 
+def clean_transactions(history: DataFrame, recent: DataFrame) -> DataFrame:
+    """Typed, completed transactions with a customer and a valid date; copies kept."""
+    return _kept(typed_transactions(history, recent))
+
+
+def kept_history(history: DataFrame) -> DataFrame:
+    """The rows of ``clean_transactions`` that come from the history export."""
+    return _kept(_typed_history(history))
+
+
+def kept_recent(recent: DataFrame) -> DataFrame:
+    """The rows of ``clean_transactions`` that come from the recent feed, which may be a stream."""
+    return _kept(_typed_recent(recent))
+
+
 def export_time_between(df: DataFrame, start: dt.date, end: dt.date) -> F.Column:
     """A predicate on an export's raw date column that every row with start < time <= end
     (both days taken as midnight) passes.

@@ -35,18 +35,22 @@ from custrank.operators import risk as rsk
 from custrank.operators import seasonality as seas
 from custrank.operators import transactions as tx
 from custrank.operators import upsert as ups
+from custrank.operators.bootstrap import metric_intervals as intervals_of
+from custrank.operators.calibration import correct
+from custrank.operators.contributions import value_contributions
 from custrank.operators.leaderboard import model_leaderboard as leaderboard_of
 from custrank.operators.models import permutation_importance as importance_of
+from custrank.operators.models import value_of, value_output
 from custrank.operators.scoring import activity_predictions, fallback_reason_column
 from custrank.operators.scoring import fallback_reasons as fallback_of
 from custrank.operators.scoring import lead_scores as scores_of
-from custrank.plans import runs
+from custrank.plans import backtest, runs
 from custrank.plans.evaluation import activity_evaluation_frame
 from custrank.plans.inputs import RankingInputs
 from custrank.plans.modeling import ModelRun
 from custrank.session import materialize, scratch_path
 from custrank.sources.csv_files import read_csv, write_csv
-from custrank.streaming import feed
+from custrank.streaming import feed, reactivation
 
 
 TRAINING_RUN = (
@@ -255,6 +259,35 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def calibrated_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out conversion probabilities as the model gives them and corrected to observed rates."""
+    run = _model_run(spark, folder)
+    return correct(run.holdout_predictions, run.propensity_correction).select(
+        "customer_id", "actual_converted_12m", "predicted_propensity", "calibrated_propensity"
+    )
+
+
+def lead_value_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feature adds to the predicted value of every current customer, written as a table."""
+    run = _model_run(spark, folder)
+    scored = value_output(run.value_model, run.matrix(run.inputs.scoring_features))
+    explained = value_contributions(scored, run.paths.value)
+    columns = ("model_output", "base_value", "feature_names", "contributions", "top_drivers")
+    return _written(
+        explained.select("customer_id", value_of(F.col("model_output")).alias("predicted_cltv"), *columns), spark, "lead_contributions"
+    )
+
+
+def model_family_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees, random forests and linear models, ranked on the same held-out customers."""
+    return backtest.compare_families(_model_run(spark, folder))
+
+
+def ranking_backtest(spark: SparkSession, folder: str, folds: int = 4) -> DataFrame:
+    """How well the ranking of past years foretold the year after, from what was known then."""
+    return backtest.ranking_backtest(_inputs(spark, folder), folds)
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Distance between the training and the current customers in every model feature."""
     inputs = _inputs(spark, folder)
@@ -294,6 +327,11 @@ def metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _written(met.metrics_summary(_evaluation(spark, folder)), spark, "metrics_summary")
 
 
+def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each figure of ``metrics_summary`` would vary with other customers of the same kind."""
+    return intervals_of(_written(_evaluation(spark, folder), spark, "evaluation"))
+
+
 def decile_lift(spark: SparkSession, folder: str) -> DataFrame:
     lift = met.decile_lift(
         _evaluation(spark, folder), label="actual_converted_12m", revenue="actual_future_revenue_12m"
@@ -556,6 +594,13 @@ def daily_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feed.daily_activity(spark, tables)
 
 
+def reactivation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of the recent feed who transact again after more than 180 quiet days."""
+    root = scratch_path(spark, "reactivations")
+    reactivation.run_reactivations(spark, folder, _inputs(spark, folder).raw.history, root)
+    return reactivation.reactivations(spark, root)
+
+
 # ---- documents and whole runs -----------------------------------------------------
 
 

@@ -13,10 +13,11 @@ import json
 from dataclasses import asdict
 from functools import cached_property
 
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custrank.operators.calibration import fit_correction, unseen_predictions
 from custrank.operators.metrics import metrics_summary
 from custrank.operators.models import (
     ModelPaths,
@@ -32,7 +33,7 @@ from custrank.operators.preprocess import FeatureSpec, apply_spec, fit_spec, str
 from custrank.operators.scoring import lead_scores
 from custrank.plans.inputs import RankingInputs
 from custrank.session import materialize, shared_root
-from custrank.sources.tables import SCHEMAS, table_path, table_state
+from custrank.sources.tables import SCHEMAS, path_exists, table_path, table_state
 
 
 def default_model_root(inputs: RankingInputs) -> str:
@@ -160,6 +161,19 @@ class ModelRun:
     def propensity_model(self) -> PropensityModel:
         return self._fitted[2]
 
+    @cached_property
+    def propensity_correction(self) -> IsotonicRegressionModel | None:
+        """The correction of predicted probabilities, fitted on train rows once and saved beside the models.
+
+        None where the training rows hold one class only."""
+        if self.propensity_model.classifier is None:
+            return None
+        if not path_exists(self.spark, self.paths.correction):
+            train = materialize(self.matrix(self.train_rows, keep=("converted_12m",)), "correction-train")
+            fitted = fit_correction(unseen_predictions(train, "converted_12m", self.config), "converted_12m")
+            fitted.write().overwrite().save(self.paths.correction)
+        return IsotonicRegressionModel.load(self.paths.correction)
+
     def matrix(self, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         return apply_spec(rows, self.spec, keep=keep)
 

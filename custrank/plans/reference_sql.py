@@ -132,4 +132,5 @@ FINAL_QUERY_FILES = (
     "feed_reconciliation",
     "data_quality_trend",
     "group_score_quality",
+    "reactivation_stream",
 )
