@@ -56,7 +56,7 @@ def health_report(
     scores: DataFrame,
     feature_names: list[str],
     *,
-    expected_features: int,
+    expected_features: int | None,
     min_positive_rate: float = 0.05,
     min_distinct_scores: int = 5,
 ) -> DataFrame:
@@ -94,10 +94,10 @@ def health_report(
         ),
         (
             "feature_count",
-            "fail",
-            len(feature_names) >= expected_features,
+            "fail" if expected_features else "warn",
+            len(feature_names) == expected_features,
             str(len(feature_names)),
-            f">= {expected_features}",
+            str(expected_features or "no saved models"),
         ),
     ]
     return spark.createDataFrame(

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from custrank.session import ensure_checkpoint_dir, shuffle_partitions
 
+# A value is common if it has more than a part in so many of an average partition's rows.
+COMMON_SHARE = 4
 LOCAL_BITS = 33
 LOCAL_MASK = (1 << LOCAL_BITS) - 1
 
@@ -130,13 +132,23 @@ def average_ranks(values: DataFrame, value: str, weight: str) -> DataFrame:
 def with_average_rank(df: DataFrame, value: str, *, out: str = "avg_rank") -> DataFrame:
     """Add ``out`` (average ascending rank of ``value`` over all rows), ``n`` and ``distinct_values``.
 
-    Ranks are computed on the distinct values (map-side pre-aggregated) and joined
-    back on the value; a hot value is one row on the small side, and adaptive
-    execution splits its partition on the large side.
+    Ranks are computed on the distinct values (map-side pre-aggregated) and joined back on
+    the value. Values so common that one would fill a good part of a partition get their rank
+    from a broadcast table instead, and the second join spreads their rows by a hash of the row.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
-    ranks = average_ranks(counts, value, "_w").select(value, F.col("avg_rank").alias(out), "n", "distinct_values")
-    return df.join(ranks, value, "left")
+    found = ("_rank", "_n", "_distinct")
+    named = [F.col(x).alias(y) for x, y in zip(("avg_rank", "n", "distinct_values"), found)]
+    ranks = average_ranks(counts, value, "_w").select(F.col(value).alias("_value"), "_w", *named)
+    is_common = F.col("_w") * (COMMON_SHARE * shuffle_partitions(df.sparkSession)) > F.col("_n")
+    # At most COMMON_SHARE values for each partition are that common.
+    common = ranks.where(is_common).select("_value", *[F.col(x).alias(f"{x}_common") for x in found])
+    rare = ranks.where(~is_common).select(F.col("_value").alias("_rare"), F.lit(0).cast("long").alias("_other"), *found)
+    spread = F.when(F.col("_n_common").isNull(), F.lit(0)).otherwise(F.xxhash64(*df.columns).bitwiseOR(F.lit(1)))
+    joined = df.join(F.broadcast(common), F.col(value) == F.col("_value"), "left").withColumn("_spread", spread)
+    joined = joined.join(rare, (F.col(value) == F.col("_rare")) & (F.col("_spread") == F.col("_other")), "left")
+    ranked = [F.coalesce(f"{x}_common", x).alias(y) for x, y in zip(found, (out, "n", "distinct_values"))]
+    return joined.select(*df.columns, *ranked)
 
 
 def exact_medians(long: DataFrame, group: str, value: str) -> DataFrame:

@@ -90,7 +90,8 @@ def _typed_history(history: DataFrame) -> DataFrame:
     return history.select(
         F.col("transaction_id"),
         F.col("customer_id"),
-        parse_export_timestamp(F.col("transaction_date").cast("string")).alias("transaction_date"),
+        # As a row generator of one row, because a filter on a plain expression would parse the text a second time.
+        F.explode(F.array(parse_export_timestamp(F.col("transaction_date").cast("string")))).alias("transaction_date"),
         F.coalesce(parse_plain_decimal(F.col("amount").cast("string")), F.lit(0.0)).alias("amount"),
         *[F.col(c) for c in TEXT_COLUMNS],
         F.lit("history").alias("source"),

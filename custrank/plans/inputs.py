@@ -16,6 +16,7 @@ passes ``materialize=False``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ from custrank.operators.transactions import (
     resolve_snapshots,
     snapshots_from_exports,
 )
-from custrank.session import materialize
-from custrank.sources.tables import RawTables, load_raw_tables
+from custrank.session import materialize, shared_root, written_once
+from custrank.sources.tables import RawTables, load_raw_tables, table_path, table_state
 
 
 class RankingInputs:
@@ -59,17 +60,33 @@ class RankingInputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Cleaned transactions: the written table when one was given, else built from the exports."""
-        if self._written_clean is not None:
+        """Cleaned transactions: the written table when there is one, else built from the exports."""
+        if self.has_written_clean:
             return self._written_clean
         return clean_transactions(self.raw.history, self.raw.recent)
 
+    @cached_property
+    def has_written_clean(self) -> bool:
+        """Whether typed transactions can be read from a table.
+
+        The exports of a folder are parsed once: the first job to need them writes the typed rows in order of
+        time, so that a window of time is a few files, and all jobs read that table as long as the exports stay as
+        they are.
+        """
+        if self._written_clean is None and self.folder is not None:
+            tables = [table_path(self.folder, name) for name in ("txn_history", "txn_recent")]
+            key = repr([(path, table_state(self.spark, path)) for path in tables])
+            path = f"{shared_root(self.spark)}/custrank/transactions/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+            by_time = lambda: clean_transactions(self.raw.history, self.raw.recent).repartitionByRange("transaction_date")
+            self._written_clean = written_once(self.spark, path, lambda: by_time().sortWithinPartitions("transaction_date"))
+        return self._written_clean is not None
+
     @cached_property
     def snapshots(self) -> tuple[dt.date | None, dt.date | None]:
         """(scoring, training) dates: from the ``snapshot`` given, else from the latest transaction."""
         if self.given_snapshot is not None:
             return self.given_snapshot, self.given_snapshot - dt.timedelta(days=self.config.lookback_days)
-        if self._written_clean is not None:
+        if self.has_written_clean:
             return resolve_snapshots(self.clean, self.config.lookback_days)
         return snapshots_from_exports(self.raw.history, self.raw.recent, self.config.lookback_days)
 
@@ -87,7 +104,7 @@ class RankingInputs:
 
         A written cleaned table has typed times, so the exact window filters reach
         its scan directly and it is used as it is."""
-        if snapshot is None or self._written_clean is not None:
+        if snapshot is None or self.has_written_clean:
             return self.clean
         start = snapshot - dt.timedelta(days=self.config.lookback_days)
         return clean_between(self.raw.history, self.raw.recent, start, snapshot + dt.timedelta(days=after_days))

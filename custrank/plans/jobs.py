@@ -47,8 +47,8 @@ from custrank.operators.scoring import lead_scores as scores_of
 from custrank.plans import backtest, runs
 from custrank.plans.evaluation import activity_evaluation_frame
 from custrank.plans.inputs import RankingInputs
-from custrank.plans.modeling import ModelRun
-from custrank.session import materialize, scratch_path
+from custrank.plans.modeling import ModelRun, saved_feature_count
+from custrank.session import materialize, scratch_path, shared_root
 from custrank.sources.csv_files import read_csv, write_csv
 from custrank.streaming import feed, reactivation
 
@@ -80,7 +80,7 @@ def tx_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_inputs(spark, folder).clean, spark, "transactions_clean")
+    return _inputs(spark, folder).clean
 
 
 def transaction_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,10 +479,17 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
     return exp.top_products(exp.lead_filter(_view(_inputs(spark, folder))))
 
 
-def lead_table_export(spark: SparkSession, folder: str) -> DataFrame:
+def export_folder(spark: SparkSession) -> str:
+    """Where exports go unless told otherwise: ``exports`` under the session's shared folder."""
+    return f"{shared_root(spark)}/custrank/exports"
+
+
+def lead_table_export(spark: SparkSession, folder: str, download: str | None = None) -> DataFrame:
+    """The filtered leads as a display table; the unformatted rows are written as CSV files into the folder
+    ``download``, by default ``lead_table`` in the export folder."""
     inputs = _inputs(spark, folder)
     rows = _written(exp.lead_filter(_view(inputs)), spark, "filtered_leads")
-    write_csv(rows, scratch_path(spark, "lead_table_download"))
+    write_csv(rows, download or f"{export_folder(spark)}/lead_table")
     return exp.lead_table(rows, inputs.profiles)
 
 
@@ -560,7 +567,7 @@ def health_check(spark: SparkSession, folder: str) -> DataFrame:
         inputs.scoring_features,
         inputs.activity_lead_scores,
         spec.feature_names,
-        expected_features=len(inputs.config.numeric_features) + len(inputs.config.categorical_features),
+        expected_features=saved_feature_count(inputs),
     )
 
 
@@ -640,9 +647,10 @@ def ranking_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.ranking_run(_inputs(spark, folder), scratch_path(spark, "ranking_run"))
 
 
-def report_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the report tables as CSV files with header lines and list them."""
-    inputs, out = _inputs(spark, folder), scratch_path(spark, "reports")
+def report_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the report tables as CSV files with header lines, each into a folder of its name in ``out`` (by default
+    ``reports`` in the export folder), in place of earlier exports, and list them."""
+    inputs, out = _inputs(spark, folder), out or f"{export_folder(spark)}/reports"
     reports = (
         metrics_summary,
         decile_lift,

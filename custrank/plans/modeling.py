@@ -45,6 +45,14 @@ def default_model_root(inputs: RankingInputs) -> str:
     return f"{shared_root(inputs.spark)}/custrank/models/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
+def saved_feature_count(inputs: RankingInputs) -> int | None:
+    """The number of features that the saved models of these tables take; None without saved models."""
+    paths = ModelPaths(default_model_root(inputs))
+    if not models_saved(inputs.spark, paths):
+        return None
+    return json.loads(inputs.spark.read.text(paths.done).first()[0])["feature_count"]
+
+
 def _spec_to_json(spec: FeatureSpec) -> dict:
     return {
         "numeric": list(spec.numeric),

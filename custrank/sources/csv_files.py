@@ -26,8 +26,11 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files into the new folder ``path``. Null and empty text become empty fields."""
-    as_text(df).write.options(**FORMAT, emptyValue="").csv(path)
+    """Write ``df`` as CSV files into the folder ``path``, in place of a table exported there before.
+
+    Null and empty text become empty fields.
+    """
+    as_text(df).write.mode("overwrite").options(**FORMAT, emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = T.StructType()) -> DataFrame:

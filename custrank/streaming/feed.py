@@ -2,8 +2,10 @@
 
 The feed is read as a file stream and processed with ``foreachBatch``. The
 tables on shared storage are the state: each micro-batch writes its own
-folder (``batch_id=<n>``) of first arrivals and a new version of the daily
-totals, both marked complete with ``_SUCCESS``. A micro-batch replayed after
+folder (``batch_id=<n>``) of transactions that are new or arrived earlier than
+the row known so far, and a new version of the daily totals, both marked
+complete with ``_SUCCESS``. Of each transaction the earliest arrival counts,
+whatever the order of the files. A micro-batch replayed after
 a failure finds its folders complete and skips them, so a restart from the
 stream checkpoint neither loses nor repeats rows, and no state store grows
 with the number of transaction ids.
@@ -84,15 +86,21 @@ def _ingest_batch(spark: SparkSession, tables: FeedTables, batch: DataFrame, bat
     target = f"{tables.ingested}/batch_id={batch_id}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return target
-    fresh = first_arrivals(batch)
-    earlier = [p for b, p in _complete_folders(spark, tables.ingested, "batch_id=") if b < batch_id]
-    if earlier:
-        seen = spark.read.parquet(*earlier).select("transaction_id")
-        fresh = fresh.join(seen, "transaction_id", "left_anti")
+    fresh, known = first_arrivals(batch), _known_rows(spark, tables, batch_id)
+    if known is not None:
+        seen = known.groupBy("transaction_id").agg(F.min("ingested_at").alias("_seen"))
+        fresh = fresh.join(seen, "transaction_id", "left")
+        fresh = fresh.where(F.col("_seen").isNull() | (F.col("ingested_at") < F.col("_seen"))).drop("_seen")
     fresh.write.mode("overwrite").parquet(target)
     return target
 
 
+def _known_rows(spark: SparkSession, tables: FeedTables, batch_id: int) -> DataFrame | None:
+    """What the batches before ``batch_id`` wrote; a transaction that arrived earlier still in a later batch is there twice."""
+    earlier = [p for b, p in _complete_folders(spark, tables.ingested, "batch_id=") if b < batch_id]
+    return spark.read.schema(INGESTED_SCHEMA).parquet(*earlier) if earlier else None
+
+
 DAILY_SCHEMA = "customer_id string, day date, txn_count bigint, total_amount double"
 
 
@@ -108,7 +116,13 @@ def _update_daily(spark: SparkSession, tables: FeedTables, new_rows_path: str, b
     target = f"{tables.daily}/v={batch_id}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return
-    increment = daily_totals(spark.read.parquet(new_rows_path))
+    new_rows, known = spark.read.parquet(new_rows_path), _known_rows(spark, tables, batch_id)
+    increment = daily_totals(new_rows)
+    if known is not None:
+        # Rows that an earlier arrival replaces no longer count.
+        replaced = first_arrivals(known.join(new_rows.select("transaction_id"), "transaction_id", "left_semi"))
+        taken = daily_totals(replaced)
+        increment = increment.unionByName(taken.withColumns({c: -F.col(c) for c in ("txn_count", "total_amount")}))
     previous = [p for v, p in _complete_folders(spark, tables.daily, "v=") if v < batch_id]
     if previous:
         old = spark.read.parquet(previous[-1])
@@ -116,6 +130,7 @@ def _update_daily(spark: SparkSession, tables: FeedTables, new_rows_path: str, b
             old.unionByName(increment)
             .groupBy("customer_id", "day")
             .agg(F.sum("txn_count").alias("txn_count"), F.sum("total_amount").alias("total_amount"))
+            .where("txn_count > 0")
         )
     else:
         merged = increment
@@ -148,7 +163,7 @@ def ingested_transactions(spark: SparkSession, tables: FeedTables) -> DataFrame:
     paths = [p for _, p in _complete_folders(spark, tables.ingested, "batch_id=")]
     if not paths:
         return spark.createDataFrame([], INGESTED_SCHEMA)
-    return spark.read.schema(INGESTED_SCHEMA).parquet(*paths)
+    return first_arrivals(spark.read.schema(INGESTED_SCHEMA).parquet(*paths))
 
 
 def daily_activity(spark: SparkSession, tables: FeedTables) -> DataFrame:

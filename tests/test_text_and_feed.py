@@ -1,11 +1,15 @@
 """Strict text parsing, decimal text of doubles, and feeds delivered as one file or as a folder of parts."""
 
+import itertools
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from custrank.functions.parsing import parse_export_timestamp, parse_plain_decimal
-from custrank.operators.transactions import double_text
+from custrank.operators.transactions import double_text, union_exports
+from custrank.session import scratch_path
+from custrank.sources.tables import TXN_HISTORY, TXN_RECENT
+from custrank.streaming import feed
 from custrank.streaming.feed import feed_stream
 
 
@@ -31,3 +35,34 @@ def test_feed_as_a_folder_of_parts_gives_all_rows(spark, small_folder, tmp_path)
         query = feed_stream(spark, folder).writeStream.format("memory").queryName(f"feed_{name}").trigger(availableNow=True).start()
         query.awaitTermination()
         assert spark.table(f"feed_{name}").count() == feed.count()
+
+
+def feed_row(key, day, amount, arrival, status="Completed"):
+    time = lambda text: datetime.fromisoformat(text)
+    return (key, "A", time(day), amount, "Debit", status, "web", None, time(arrival))
+
+
+def test_the_earliest_arrival_counts_whatever_the_order_of_files(spark):
+    # Made-up transactions of one customer; T1 is delivered three times and T3 was completed only in a later delivery.
+    files = [
+        [feed_row("T1", "2026-01-02 10:00", 5.0, "2026-01-03"), feed_row("T3", "2026-01-05 09:00", 9.0, "2026-01-06", "Pending")],
+        [feed_row("T1", "2026-01-01 10:00", 7.0, "2026-01-02"), feed_row("T2", "2026-01-02 11:00", 1.5, "2026-01-02")],
+        [feed_row("T1", "2026-01-04 10:00", 8.0, "2026-01-09"), feed_row("T3", "2026-01-05 09:00", 9.0, "2026-01-07")],
+    ]
+    for order in itertools.permutations(range(3)):
+        folder, tables = scratch_path(spark, "feed"), feed.FeedTables(scratch_path(spark, "tables"))
+        for k in order:
+            spark.createDataFrame(files[k], TXN_RECENT).coalesce(1).write.mode("append").parquet(f"{folder}/txn_recent.parquet")
+            feed.run_feed(spark, folder, tables)  # each time a restart
+        rows = {row.transaction_id: (row.amount, row.transaction_status) for row in feed.ingested_transactions(spark, tables).collect()}
+        assert rows == {"T1": (7.0, "Completed"), "T2": (1.5, "Completed"), "T3": (9.0, "Pending")}
+        days = {str(row.day): (row.txn_count, row.total_amount) for row in feed.daily_activity(spark, tables).collect()}
+        assert days == {"2026-01-01": (1, 7.0), "2026-01-02": (1, 1.5)}
+
+
+def test_union_keeps_all_rows_and_plain_amounts(spark):
+    # Made-up transactions; the amounts are tiny, huge and absent.
+    history = spark.createDataFrame([("T1", "A", "unknown", "1,250.00", None, None, "web", None)], TXN_HISTORY)
+    recent = spark.createDataFrame([], TXN_RECENT)
+    rows = union_exports(history, recent).collect()
+    assert [(row.amount, row.transaction_date, row.ingested_at) for row in rows] == [("1,250.00", "unknown", None)]
