@@ -19,6 +19,8 @@ from custrank.session import materialize
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
+# Items of fewer words occur in documents by chance.
+SHORTEST_ITEM_WORDS = 3
 
 
 def words_of(text: Column) -> Column:
@@ -53,15 +55,27 @@ def contained_items(
     """A row for every document and item of which it has at least ``least_containment`` of the distinct shingles.
 
     Columns: ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles``, ``containment`` and
-    ``text_key`` (a hash of the document's text). Null or empty texts, and items or documents of
-    fewer than ``shingle_words`` words, match nothing. Repeated documents are reported one by one,
+    ``text_key`` (a hash of the document's text). An item of fewer than ``shingle_words`` words is one
+    shingle of its own length. Null or empty texts, and items of fewer than ``SHORTEST_ITEM_WORDS`` words,
+    match nothing. Repeated documents are reported one by one,
     items with the same id and words once. Other columns of either table are not read.
     """
-    shingles = F.array_distinct(runs_of_words(shingle_words, "concat_ws(' ', %s)"))
-    hashes = runs_of_words(shingle_words, "xxhash64(%s)")
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).select(
-        "item_id", shingles.alias("shingles"), F.array_distinct(hashes).alias("hashes")
-    )
+    worded = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+    size = F.least(F.size("words"), F.lit(shingle_words))
+    # No more lengths than a shingle has words.
+    found_lengths = {row[0] for row in worded.select(size).distinct().collect()}
+    lengths = [n for n in range(SHORTEST_ITEM_WORDS, shingle_words) if n in found_lengths] + [shingle_words]
+
+    def own_runs(call: str) -> Column:
+        fitting = F.when(size == lengths[0], runs_of_words(lengths[0], call))
+        for length in lengths[1:]:
+            fitting = fitting.when(size == length, runs_of_words(length, call))
+        return F.array_distinct(F.coalesce(fitting, F.array()))
+
+    texts_of, hashes_of = "concat_ws(' ', %s)", "xxhash64(%s)"
+    shingles = F.array_distinct(F.concat(*[runs_of_words(length, texts_of) for length in lengths]))
+    hashes = F.concat(*[runs_of_words(length, hashes_of) for length in lengths])
+    items = worded.select("item_id", own_runs(texts_of).alias("shingles"), own_runs(hashes_of).alias("hashes"))
     items = materialize(items.distinct().withColumn("item_key", F.xxhash64("shingles")), "benchmark-items")
     sketches = materialize(item_sketches(items, least_containment).distinct(), "benchmark-sketches")
 

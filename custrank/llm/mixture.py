@@ -8,6 +8,7 @@ its documents are sampled.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -21,6 +22,8 @@ NAMES = [f"mix_{margin}" for margin in MARGINS]
 Targets = Mapping[str, Mapping[str, float]]
 CELLS_IN_MEMORY = 100_000
 ROUNDS = 200
+# Shares that are missed by more give a warning.
+MISSED_SHARE = 0.01
 BYTES_PER_TOKEN = 4
 TEMPERATURE = 0.7
 TOKEN_SHARE = 0.5
@@ -74,9 +77,19 @@ def rake(
             raked = raked * np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)[place]
         if np.abs(raked - before).max(initial=0) < tolerance:
             break
+    distance = max(_distance(raked, tokens, place, target) for place, target in zip(places, targets))
+    if distance > MISSED_SHARE:
+        warnings.warn(f"the target shares contradict each other: some are missed by up to {distance:.1%}", stacklevel=2)
     return raked
 
 
+def _distance(raked: np.ndarray, tokens: np.ndarray, place: np.ndarray, target: np.ndarray) -> float:
+    """The largest difference between a margin's shares and those asked for, among the values that have tokens."""
+    margin, held = (np.bincount(place.ravel(), x.ravel(), len(target)) for x in (raked, tokens))
+    wanted = np.where(held > 0, target, 0.0)
+    return float(np.abs(margin / max(margin.sum(), 1e-300) - wanted / max(wanted.sum(), 1e-300)).max(initial=0))
+
+
 def sampling_rates(tokens: np.ndarray, raked: np.ndarray, token_share: float) -> tuple[np.ndarray, np.ndarray]:
     """Probability and weight of each cell's documents, for a sample with ``token_share`` of all tokens.
 
@@ -141,6 +154,8 @@ def rates_by_joins(cells: DataFrame, targets: Targets, token_share: float) -> Da
             factors[name] = step.drop("old")
         if settled:
             break
+    else:
+        warnings.warn("the target shares contradict each other: some are missed", stacklevel=2)
     ratios = materialize(scaled(NAMES), "mixture-ratios")
     ratio, rate = F.col("ratio"), 0.0
     total, least = ratios.agg(F.sum("tokens"), F.min(F.when(ratio > 0, ratio))).first()
@@ -173,14 +188,16 @@ def sample_mixture(
 ) -> DataFrame:
     """Sampled rows with all their columns, and ``mix_topic``, ``mix_tokens``, ``mix_probability``, ``mix_weight``.
 
-    ``targets`` gives shares of tokens by value for ``source``, ``lang`` or ``topic``; what is
     ``targets`` gives shares of tokens by value for ``source``, ``lang`` or ``topic``; values that it
     leaves out of one of these get none. What is not given at all is tempered from the actual shares. Every value
     counts by itself, however many there are, and a null source or language is a value like any other.
     Up to ``most_in_memory`` cells are raked in memory and more by joins. Tokens are estimated from the text's
     bytes, and a text without any counts as one token. Whether a row is taken depends on its doc_id, its text and
-    the seed alone, so repeated rows go together. An empty table stays empty.
+    the seed alone, so repeated rows go together. An empty table stays empty. Columns of ``documents`` that
+    are called like one of the results are replaced. Targets that contradict each other give a warning.
     """
+    given = {name: f"_{name}" for name in ("mix_source", "mix_lang") if name in documents.columns}
+    documents = documents.withColumnsRenamed(given)
     size = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / BYTES_PER_TOKEN), F.lit(1))
     columns = {
         "mix_source": F.coalesce(F.col("source").cast("string"), F.lit("(none)")),
@@ -192,7 +209,9 @@ def sample_mixture(
     cells = materialize(described.groupBy(*NAMES).agg(F.sum("mix_tokens").alias("tokens")), "mixture-cells")
     rates_of = rates_in_memory if cells.count() <= most_in_memory else rates_by_joins
     rates = rates_of(cells, targets or {}, token_share)
-    return described.join(rates, NAMES).where(drawn(seed) < F.col("mix_probability")).drop("mix_source", "mix_lang")
+    return described.join(rates, NAMES).where(drawn(seed) < F.col("mix_probability")).drop(
+        "mix_source", "mix_lang"
+    ).withColumnsRenamed({name: column for column, name in given.items()})
 
 
 def repeat_by_weight(sample: DataFrame, *, seed: int = 43) -> DataFrame:

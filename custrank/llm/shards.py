@@ -80,6 +80,8 @@ def assign_shards(table: DataFrame, shards: int, *key: str, seed: int = 42) -> D
     any other, and an empty table stays empty.
     """
     place = "_place"
+    while any(column.startswith(place) for column in table.columns):
+        place = f"_{place}"
     numbered, size = number_rows(table.drop("shard", "slot"), place, *[F.col(k) for k in key])
     placed = permute(numbered, place, size, seed=seed)
     return placed.withColumns(

@@ -55,14 +55,17 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``simhash`` (the fingerprint as a signed long) of every row's whole text; null counts as empty."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``simhash`` (the fingerprint as a signed long) of every row's
+    whole text; null counts as empty."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             found = np.array([fingerprint(text, shingle_words) for text in texts_of(chunk, "text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "simhash"])
+            columns = [chunk.column("doc_id"), chunk.column("text_key"), pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "simhash"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(hash_texts, "doc_id long, simhash long")
+    keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return keyed.mapInArrow(hash_texts, "doc_id long, text_key long, simhash long")
 
 
 LOW_BITS = 0x5555555555555555
@@ -121,7 +124,8 @@ def linked_fingerprints(distinct: DataFrame, *, max_distance: int = MAX_DISTANCE
 def near_duplicate_groups(
     documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``doc_id``, ``simhash`` and ``component_id`` (the smallest doc_id reachable over links) of every row.
+    """``doc_id``, ``text_key``, ``simhash``, ``component_id`` (the smallest doc_id reachable over links) and
+    ``is_first`` (whether the row is the one with that id; equal rows all are) of every row.
 
     Rows with equal fingerprints, copies above all, are one node in the search and are never
     paired with each other. Texts without words, null ones included, share the fingerprint 0
@@ -129,26 +133,42 @@ def near_duplicate_groups(
     like any row; ``component_id`` is null only where no row of the group has an id.
     """
     hashed = materialize(fingerprints(documents, shingle_words=shingle_words), "simhash")
-    first = materialize(hashed.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-first")
+    own = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_key")
+    first = materialize(hashed.groupBy("simhash").agg(F.min(own).alias("own_first")), "simhash-first")
     linked = connected_components(linked_fingerprints(first, max_distance=max_distance))
     of_linked = first.join(linked.withColumnRenamed("node", "simhash"), "simhash")
     joined = of_linked.join(
-        of_linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component"
-    ).select("simhash", "component_id")
+        of_linked.groupBy("component").agg(F.min("own_first").alias("first")), "component"
+    ).select("simhash", "first")
     groups = materialize(
-        first.join(joined, "simhash", "left").select("simhash", F.coalesce("component_id", "first_id").alias("component_id")),
+        first.join(joined, "simhash", "left").select("simhash", F.coalesce("first", "own_first").alias("first")),
         "simhash-groups",
     )
-    return hashed.join(groups, "simhash").select("doc_id", "simhash", "component_id")
+    return hashed.join(groups, "simhash").select(
+        "doc_id", "text_key", "simhash", F.col("first.doc_id").alias("component_id"), (own == F.col("first")).alias("is_first")
+    )
 
 
 def keep_one_of_each_group(
     documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows, with all their columns, that have the smallest doc_id of their near-duplicate group.
+    """One row, with all its columns, of each near-duplicate group: that with the smallest doc_id.
 
-    Rows that share a doc_id stay or go together, and rows without one stay.
+    Rows are told apart by doc_id and text, so a text that is alone in its group stays even if another row has its
+    doc_id. Of rows equal in both, one stays. A row without doc_id stays only if its group has no other.
     """
     groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance)
-    later = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    groups = materialize(groups.select("doc_id", "text_key", "is_first"), "near-duplicates")
+    keys = ["doc_id", "text_key"]
+    later = materialize(groups.where(~F.col("is_first")).select(*keys).distinct(), "later-duplicates")
+    repeated = groups.where("is_first").groupBy(*keys).count().where("count > 1").select(*keys)
+    repeated = materialize(repeated, "repeated-rows")
+
+    def matching(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        same = rows["doc_id"].eqNullSafe(table["doc_id"]) & (F.xxhash64(rows["text"]) == table["text_key"])
+        return rows.join(table, same, how)
+
+    kept = matching(documents, later, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return matching(kept, repeated, "left_anti").unionByName(matching(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -121,10 +121,40 @@ def test_near_duplicate_groups(odd, empty):
     assert {(0, 0), (1, 0), (2, 0), (3, 3), (4, 4), (5, 4), (None, 4)} <= groups
     kept = simhash.keep_one_of_each_group(odd)
     assert kept.columns == odd.columns
-    assert {row.doc_id for row in kept.collect()} == {0, 3, 4, 6, 7, None}
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 3, 4, 6, 7]
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    alone, copy = "some text that nobody else has", "a text that was copied word for word"
+    rows = [(1, copy, "x"), (2, copy, "y"), (2, alone, "z"), (2, alone, "z"), (None, copy, None), (None, "no id here", "a"), (None, "no id here", "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
+    kept = simhash.keep_one_of_each_group(documents)
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, "no id here"), (1, copy), (2, alone)]
+    assert kept.columns == documents.columns
+
+
+def test_short_items_are_found_by_their_own_length(spark):
+    documents = spark.createDataFrame([(1, "so: the ANSWER is blue!"), (2, "the answer was blue"), (3, "yes"), (4, None)], "doc_id long, text string")
+    items = [(1, "The answer is"), (2, "the answer is blue"), (3, "yes"), (4, "is the answer"), (5, "so the answer is blue")]
+    found = contamination.contained_items(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((row.doc_id, row.item_id, row.item_shingles) for row in found.collect()) == [(1, 1, 1), (1, 2, 1), (1, 5, 1)]
+
+
+def test_own_columns_with_the_names_of_results(spark):
+    rows = [(k, f"text {k}", "en", "web", "mine", "own", "p") for k in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix_source string, mix_lang string, _place string")
+    sample = mixture.sample_mixture(documents, token_share=1.0).select(documents.columns).collect()
+    assert len(sample) == 40 and {(row.mix_source, row.mix_lang) for row in sample} == {("mine", "own")}
+    assert {row._place for row in shards.assign_shards(documents, 3, "doc_id").collect()} == {"p"}
+
+
+def test_contradicting_targets_give_a_warning():
+    # All of source a is English, so a cannot have three quarters of the tokens and English one quarter.
+    with pytest.warns(UserWarning, match="contradict"):
+        mixture.rake(np.array([[4.0, 0.0], [2.0, 2.0]]), [np.array([3.0, 1.0]), np.array([1.0, 3.0])])
+
+
 def test_contained_items_match_brute_force(spark, odd, empty):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
@@ -136,13 +166,13 @@ def test_contained_items_match_brute_force(spark, odd, empty):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([*items, items[3]], "item_id long, text string")
 
-    def runs(text):
+    def runs(text, length=5):
         words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
-        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+        return {tuple(words[k : k + length]) for k in range(len(words) - length + 1)}
 
     wanted = {
         (d, i) for d, text in enumerate(texts) for i, item in items if runs(item) and len(runs(item) & runs(text)) >= 0.8 * len(runs(item))
-    }
+    } | {(d, 0) for d, text in enumerate(texts) if runs(items[0][1], 3) <= runs(text, 3)}
     found = contamination.contained_items(documents, benchmark).collect()
     assert len(found) == len(wanted) and {(row.doc_id, row.item_id) for row in found} == wanted
     clean = contamination.drop_contaminated(documents, benchmark)
