@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from custrank.llm.chunks import text_chunks, texts_of
 from custrank.llm.components import connected_components
+from custrank.llm.sizes import broadcast_below
 from custrank.session import materialize
 
 SEED = 42
@@ -166,9 +167,11 @@ def keep_one_of_each_group(
 
     def matching(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         same = rows["doc_id"].eqNullSafe(table["doc_id"]) & (F.xxhash64(rows["text"]) == table["text_key"])
-        return rows.join(table, same, how)
+        return rows.join(broadcast_below(table), same, how)
 
     kept = matching(documents, later, "left_anti")
     if repeated.isEmpty():
         return kept
-    return matching(kept, repeated, "left_anti").unionByName(matching(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    # Only the rows that are there several times are compared, so they are written apart first.
+    several = materialize(matching(kept, repeated, "left_semi"), "several-rows").dropDuplicates(["doc_id", "text"])
+    return matching(kept, repeated, "left_anti").unionByName(several)
