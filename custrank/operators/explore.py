@@ -96,6 +96,42 @@ def filtered_kpis(rows: DataFrame) -> DataFrame:
     )
 
 
+CUBE_FILTERS = ("lead_category", "lead_score", "customer_segment", "best_first_option")
+
+
+def lead_summary_cube(rows: DataFrame) -> DataFrame:
+    """The KPIs of ``rows`` for every choice of one value or none for each filter; null stands for none.
+
+    ``rows`` have no nulls in the filtered columns (see ``lead_filter``). They are summed by all four
+    filters first, so that only the few sums are repeated for the sixteen groupings.
+    """
+    cells = rows.groupBy(*CUBE_FILTERS).agg(
+        F.count(F.lit(1)).alias("cell_leads"),
+        F.coalesce(F.sum("expected_value"), F.lit(0.0)).alias("cell_value"),
+    )
+    cells = cells.withColumns({"score": F.col("lead_score"), "category": F.col("lead_category")})
+    leads = F.sum("cell_leads")
+    of_category = lambda name: F.coalesce(F.sum(F.when(F.col("category") == name, F.col("cell_leads"))), F.lit(0))
+    return cells.cube(*CUBE_FILTERS).agg(
+        leads.alias("leads"),
+        of_category("Hot").alias("hot"),
+        of_category("Medium").alias("medium"),
+        (F.sum(F.col("score") * F.col("cell_leads")) / leads).alias("mean_lead_score"),
+        F.sum("cell_value").alias("total_expected_value"),
+    )
+
+
+def kpis_from_cube(cube: DataFrame, choice: LeadFilter = LeadFilter()) -> DataFrame:
+    """What ``filtered_kpis`` gives for the ``choice``, read from the summary instead of the leads."""
+    cells = lead_filter(cube, choice)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    return cells.agg(
+        *[total(name).alias(name) for name in ("leads", "hot", "medium")],
+        (F.sum(F.col("mean_lead_score") * F.col("leads")) / F.sum("leads")).alias("mean_lead_score"),
+        total("total_expected_value").cast("double").alias("total_expected_value"),
+    )
+
+
 def top_products(rows: DataFrame, k: int = 10) -> DataFrame:
     counts = (
         rows.where(F.col("best_first_option").isNotNull())

@@ -19,11 +19,13 @@ from custrank.config import DEFAULT_CONFIG, RankingConfig
 from custrank.operators.accounts import account_features
 from custrank.operators.transactions import (
     customer_activity,
-    daily_activity,
+    day_parts,
     future_labels,
+    in_window,
     in_windows,
     revenue_labels,
     transaction_features,
+    whole_days,
 )
 from custrank.functions.parsing import non_negative, whole_days_between
 from custrank.sources.tables import CUSTOMER_PROFILES
@@ -145,13 +147,14 @@ def feature_backfill(
 ) -> DataFrame:
     """Numeric features and labels of every customer at each of the ``snapshots`` (repeated dates count once).
 
-    The transactions are read once for the features and once for the labels of all dates.
+    Transactions are summed by day before they are repeated for the dates whose windows hold them.
     Account columns are the same at every date, as in ``customer_features``.
     """
     dates = sorted(set(snapshots))
-    activity = in_windows(clean, dates, -config.lookback_days, 0)
-    activity = customer_activity(daily_activity(activity, F.col("snapshot_date")), "snapshot_date")
-    labels = revenue_labels(in_windows(clean, dates, 0, config.horizon_days), "snapshot_date")
+    parts = day_parts(clean)
+    activity = whole_days(in_windows(parts, dates, -config.lookback_days, 0), "snapshot_date")
+    activity = customer_activity(activity, "snapshot_date")
+    labels = revenue_labels(in_windows(parts, dates, 0, config.horizon_days), "snapshot_date")
     days = F.array(*map(F.lit, dates)).cast("array<date>")
     # One row per customer and date; the accounts join comes first, while there is one row per customer.
     rows = distinct_profiles(customers).join(account_features(accounts), "customer_id", "left")
@@ -161,3 +164,20 @@ def feature_backfill(
     rows = rows.fillna({**ZERO_FILLED, "future_revenue_12m": 0.0, "converted_12m": 0})
     rows = rows.select("*", *derived_features(F.col("snapshot_date"), config))
     return rows.select("snapshot_date", "customer_id", *config.numeric_features, "future_revenue_12m", "converted_12m")
+
+
+def lead_capture_features(customers: DataFrame, clean: DataFrame, config: RankingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each lead's activity in the lookback window before the day it was captured, and its 30-day outcome.
+
+    Leads without a date are left out. Transactions are summed by day before the join, so that
+    a customer with very many of them brings at most two rows for each day into it.
+    """
+    leads = distinct_profiles(customers).where(F.col("date_of_lead").isNotNull())
+    leads = leads.select("customer_id", "date_of_lead", "dob", F.col("converted_30d").cast("int").alias("converted_30d"))
+    before_capture = in_window(F.col("first_txn"), F.col("date_of_lead"), -config.lookback_days, 0)
+    parts = day_parts(clean).join(leads.select("customer_id", "date_of_lead"), "customer_id").where(before_capture)
+    activity = [name for name in FEATURE_TABLE_COLUMNS if name.endswith("_365")]
+    rows = leads.join(customer_activity(whole_days(parts)), "customer_id", "left")
+    rows = rows.fillna({name: ZERO_FILLED[name] for name in activity})
+    recency_and_tenure = derived_features(F.col("date_of_lead"), config)[:2]
+    return rows.select("customer_id", "date_of_lead", *activity, *recency_and_tenure, "converted_30d")

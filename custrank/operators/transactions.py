@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custrank.config import RECENT_FEED_START
@@ -48,7 +48,7 @@ def _prepare(df: DataFrame) -> DataFrame:
     return df
 
 
-def double_text(value: F.Column) -> F.Column:
+def double_text(value: Column) -> Column:
     """Shortest decimal text of a double, never in scientific notation."""
     plain = value.cast("string")
     scientific = r"^-?(\d)\.(\d+)E(-?\d+)$"
@@ -117,7 +117,7 @@ def typed_transactions(history: DataFrame, recent: DataFrame) -> DataFrame:
     return _typed_history(history).unionByName(_typed_recent(recent))
 
 
-def rejection_reason() -> F.Column:
+def rejection_reason() -> Column:
     """First cleaning rule a typed transaction row fails, or null when it is kept."""
     return (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
@@ -150,7 +150,7 @@ def kept_recent(recent: DataFrame) -> DataFrame:
     return _kept(_typed_recent(recent))
 
 
-def export_time_between(df: DataFrame, start: dt.date, end: dt.date) -> F.Column:
+def export_time_between(df: DataFrame, start: dt.date, end: dt.date) -> Column:
     """A predicate on an export's raw date column that every row with start < time <= end
     (both days taken as midnight) passes.
 
@@ -201,7 +201,7 @@ def resolve_snapshots(clean: DataFrame, lookback_days: int = 365) -> tuple[dt.da
     return row["scoring_snapshot"], row["training_snapshot"]
 
 
-def export_time_from(df: DataFrame, day: dt.date) -> F.Column:
+def export_time_from(df: DataFrame, day: dt.date) -> Column:
     """A predicate on an export's raw date column that every row timed on or after ``day`` passes
     (a plain comparison that reaches the parquet scan, as in ``export_time_between``)."""
     column = F.col("transaction_date")
@@ -230,7 +230,7 @@ def snapshots_from_exports(
     return scoring, scoring - dt.timedelta(days=lookback_days)
 
 
-def _midnight(day: dt.date) -> F.Column:
+def _midnight(day: dt.date) -> Column:
     return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
 
 
@@ -240,14 +240,18 @@ def window_rows(clean: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return clean.where((ts > _midnight(start)) & (ts <= _midnight(end)))
 
 
-def in_windows(clean: DataFrame, snapshots: list[dt.date], first: int, last: int) -> DataFrame:
-    """Rows once for each snapshot day with snapshot + first < transaction_date <= snapshot + last (in days,
-    taken as midnight), named in ``snapshot_date``."""
-    ts = F.col("transaction_date")
-    midnight = lambda day, shift: F.date_add(day, shift).cast("timestamp_ntz")
-    holds = lambda day: (ts > midnight(day, first)) & (ts <= midnight(day, last))
+def in_window(time: Column, snapshot: Column, first: int, last: int) -> Column:
+    """Whether snapshot + first < time <= snapshot + last (in days, taken as midnight)."""
+    midnight = lambda shift: F.date_add(snapshot, shift).cast("timestamp_ntz")
+    return (time > midnight(first)) & (time <= midnight(last))
+
+
+def in_windows(day_parts: DataFrame, snapshots: list[dt.date], first: int, last: int) -> DataFrame:
+    """Parts of days once for each snapshot day whose window holds them (see ``in_window``), named in
+    ``snapshot_date``."""
     days = F.array(*map(F.lit, snapshots)).cast("array<date>")
-    return clean.withColumn("snapshot_date", F.explode(F.filter(days, holds)))
+    holds = lambda day: in_window(F.col("first_txn"), day, first, last)
+    return day_parts.withColumn("snapshot_date", F.explode(F.filter(days, holds)))
 
 
 ACTIVITY_SCHEMA = (
@@ -264,7 +268,7 @@ def transaction_features(clean: DataFrame, snapshot: dt.date | None, lookback_da
     return customer_activity(daily_activity(window_rows(clean, snapshot - dt.timedelta(days=lookback_days), snapshot)))
 
 
-def daily_activity(rows: DataFrame, *keys: F.Column) -> DataFrame:
+def daily_activity(rows: DataFrame, *keys: Column) -> DataFrame:
     """Activity per customer, day and further ``keys``.
 
     Runs map-side partial aggregation, so a customer holding a large share of all rows
@@ -282,6 +286,27 @@ def daily_activity(rows: DataFrame, *keys: F.Column) -> DataFrame:
     )
 
 
+def day_parts(clean: DataFrame) -> DataFrame:
+    """Activity per customer and part of a day, of which any window between two midnights is made up.
+
+    Rows at exactly midnight stand apart from the rest of their day: a window includes the midnight at which it
+    ends and excludes the one at which it begins. All rows of a part lie on the same side of every midnight.
+    """
+    at_midnight = F.col("transaction_date") == F.to_date("transaction_date").cast("timestamp_ntz")
+    return daily_activity(clean, at_midnight.alias("at_midnight"))
+
+
+def whole_days(parts: DataFrame, *keys: str) -> DataFrame:
+    """The parts of each day put together, per customer, day and further ``keys``."""
+    sums = [F.sum(name).alias(name) for name in ("amount", "rows", "credits", "debits")]
+    return parts.groupBy("customer_id", "day", *keys).agg(
+        *sums,
+        F.max("max_amount").alias("max_amount"),
+        F.min("first_txn").alias("first_txn"),
+        F.max("last_txn").alias("last_txn"),
+    )
+
+
 def customer_activity(daily: DataFrame, *keys: str) -> DataFrame:
     """Activity per customer and further ``keys`` from rows that are unique in these and the day."""
     per_customer = daily.groupBy("customer_id", *keys).agg(
@@ -330,7 +355,7 @@ def revenue_labels(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def is_late(event_time: F.Column) -> F.Column:
+def is_late(event_time: Column) -> Column:
     return event_time < F.lit(RECENT_FEED_START).cast("timestamp_ntz")
 
 

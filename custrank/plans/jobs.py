@@ -37,13 +37,16 @@ from custrank.operators import transactions as tx
 from custrank.operators import upsert as ups
 from custrank.operators.bootstrap import metric_intervals as intervals_of
 from custrank.operators.calibration import correct
+from custrank.operators.cohorts import cohort_value as cohort_value_of
 from custrank.operators.contributions import value_contributions
+from custrank.operators.identity import identity_groups
 from custrank.operators.leaderboard import model_leaderboard as leaderboard_of
 from custrank.operators.models import permutation_importance as importance_of
 from custrank.operators.models import value_of, value_output
 from custrank.operators.scoring import activity_predictions, fallback_reason_column
 from custrank.operators.scoring import fallback_reasons as fallback_of
 from custrank.operators.scoring import lead_scores as scores_of
+from custrank.operators.unusual import unusual_transactions as unusual_of
 from custrank.plans import backtest, runs
 from custrank.plans.evaluation import activity_evaluation_frame
 from custrank.plans.inputs import RankingInputs
@@ -131,6 +134,12 @@ def feature_backfill(spark: SparkSession, folder: str, snapshots: Iterable[dt.da
     return _written(feat.feature_backfill(raw.customers, raw.accounts, clean, dates, config), spark, "feature_backfill")
 
 
+def lead_capture_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lead's activity in the year before it was captured, with its 30-day outcome."""
+    inputs = _inputs(spark, folder)
+    return _written(feat.lead_capture_features(inputs.raw.customers, inputs.clean, inputs.config), spark, "lead_capture_features")
+
+
 def account_current(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_path(spark, "accounts_current")
     return ups.upsert_versioned(
@@ -151,6 +160,11 @@ def transaction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*ups.TRANSACTION_COLUMNS)
 
 
+def unusual_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current transactions of at least ten times what the customer usually spent in the year before."""
+    return unusual_of(transaction_upsert(spark, folder))
+
+
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return tx.arrival_lateness(_inputs(spark, folder).raw.recent)
 
@@ -456,6 +470,11 @@ def monthly_active_customers_approx(spark: SparkSession, folder: str) -> DataFra
     return seas.monthly_active_customers_approx(_inputs(spark, folder).clean)
 
 
+def cohort_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity and value of customers by the month of their first transaction."""
+    return cohort_value_of(_inputs(spark, folder).clean)
+
+
 # ---- exploration ------------------------------------------------------------------
 
 
@@ -475,6 +494,12 @@ def filtered_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return exp.filtered_kpis(exp.lead_filter(_view(_inputs(spark, folder))))
 
 
+def lead_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The explorer's KPIs for every choice of filters, so that dashboards need not read the leads."""
+    leads = exp.lead_filter(_view(_inputs(spark, folder)))
+    return _written(exp.lead_summary_cube(leads), spark, "lead_summary_cube")
+
+
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     return exp.top_products(exp.lead_filter(_view(_inputs(spark, folder))))
 
@@ -542,6 +567,11 @@ def customer_id_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     return qual.customer_id_uniqueness(_inputs(spark, folder).raw.customers)
 
 
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that share an email address or phone number, directly or through others."""
+    return identity_groups(_inputs(spark, folder).raw.customers)
+
+
 def profile_contact_quality(spark: SparkSession, folder: str) -> DataFrame:
     return qual.profile_contact_quality(_inputs(spark, folder).raw.customers)
 

@@ -77,6 +77,7 @@ def compose(final: str) -> str:
 FINAL_SELECTS = {
     "transactions_clean": "SELECT * FROM transactions_clean",
     "transaction_quarantine": None,
+    "customer_identity_groups": None,
     "snapshot_dates": "SELECT * FROM snapshot_dates",
     "transaction_features": "SELECT * FROM activity_scoring",
     "account_features": "SELECT * FROM account_features",
@@ -133,4 +134,7 @@ FINAL_QUERY_FILES = (
     "data_quality_trend",
     "group_score_quality",
     "reactivation_stream",
+    "lead_capture_features",
+    "lead_summary_cube",
+    "cohort_value",
 )
