@@ -61,9 +61,10 @@ class Encoder:
     other tokenizers are encoded whole.
     """
 
-    def __init__(self, source: str, end_id: int) -> None:
+    def __init__(self, source: str, end_id: int, cached_bytes: int = CACHED_BYTES) -> None:
         self.tokenizer = Tokenizer.from_str(source)
         self.end = np.array([end_id], "<u4").tobytes()
+        self.cached_bytes = cached_bytes
         self.known: dict[str, bytes] = {}
         self.held = 0
         vocabulary = self.tokenizer.get_vocab()
@@ -87,7 +88,7 @@ class Encoder:
         if not self.by_word:
             return [ids + self.end for ids in self.plain(texts)]
         parts = [split_words(text) for text in texts]
-        if self.held > CACHED_BYTES:
+        if self.held > self.cached_bytes:
             self.known, self.held = {}, 0
         self.learn(set(chain.from_iterable(parts)).difference(self.known))
         ids_of = self.known.__getitem__
@@ -107,8 +108,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(source: str, end_id: int) -> Encoder:
-    return Encoder(source, end_id)
+def encoder(source: str, end_id: int, cached_bytes: int) -> Encoder:
+    return Encoder(source, end_id, cached_bytes)
 
 
 def to_planes(ids: np.ndarray, kind: str) -> list[bytes]:
@@ -135,18 +136,27 @@ def from_planes(planes: list[bytes], n_ids: int, kind: str) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.empty(0, "<u4")
 
 
-def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int, *, planes: str = "byte") -> None:
+def write_tokens(
+    documents: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int,
+    *,
+    planes: str = "byte",
+    cached_bytes: int = CACHED_BYTES,
+) -> None:
     """Encode every whole text with the tokenizer file ``tokenizer`` and write ``chunks`` and ``index`` under ``folder``.
 
     A null text counts as empty and, like any document, gets its end id. Documents without
     doc_id come first; rows of equal doc_id follow each other in an order set by their
     texts. An empty table gives empty files. A task holds one chunk at a time, which
-    is longer than ``CHUNK_IDS`` only if a single document is.
+    is longer than ``CHUNK_IDS`` only if a single document is. Python workers keep about
+    ``cached_bytes`` of encoded words, also after the job; fewer cost time, not results.
     """
     source = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, segment, before = encoder(source.value, end_id), TaskContext.get().partitionId(), 0
+        own, segment, before = encoder(source.value, end_id, cached_bytes), TaskContext.get().partitionId(), 0
         doc_ids, encoded, held = [], [], 0
 
         def chunk() -> pa.RecordBatch:
