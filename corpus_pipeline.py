@@ -12,6 +12,9 @@ from custrank.llm import contamination, language, mixture, simhash, token_planes
 from custrank.llm.jobs import END_ID, table, tokenizer_path
 from custrank.session import materialize, scratch_path
 
+# The workers of the token stage also run the other stages, so they keep fewer words than they would alone.
+CACHED_WORD_BYTES = 32 << 20
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told."""
@@ -36,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encoded documents as compressed planes of token ids."""
     out = scratch_path(spark, "tokens")
-    token_planes.write_tokens(docs, out, tokenizer_path(), END_ID)
+    token_planes.write_tokens(docs, out, tokenizer_path(), END_ID, cached_bytes=CACHED_WORD_BYTES)
     return token_planes.read_chunks(spark, out)
 
 
