@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from custrank.llm.chunks import text_chunks, texts_of
 from custrank.llm.hashed_words import MIXER, hashed_words
 from custrank.operators.rank import ordered_positions
+from custrank.session import materialize
 
 BUCKET_BITS = 14
 SMOOTHING = 1.0
@@ -83,7 +84,9 @@ def resample(documents: DataFrame, target: DataFrame, *, kept_share: float = KEP
     An empty table gives an empty sample.
     """
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.lit(1 << 50)) + 0.5) / F.lit(float(1 << 50))
-    noisy = importance_weights(documents, target).withColumn("noisy_weight", F.col("log_weight") - F.log(-F.log(uniform)))
+    # Written first, because ranking passes over the weights more than once.
+    weights = materialize(importance_weights(documents, target), "importance-weights")
+    noisy = weights.withColumn("noisy_weight", F.col("log_weight") - F.log(-F.log(uniform)))
     ranked = ordered_positions(noisy, [F.desc("noisy_weight"), F.asc("doc_id"), F.asc("text_key")], out="rank")
     taken = int(np.ceil(kept_share * ranked.count()))
     return ranked.where(F.col("rank") <= taken).select("doc_id", "log_weight", "noisy_weight", "rank")

@@ -127,12 +127,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_chain(labelled: DataFrame) -> toxicity.ToxicityChain:
-    """The chain toxic, insult, contempt, learned from documents with a ``toxic`` label."""
+    """The chain insult, contempt, toxic, learned from documents with a ``toxic`` label.
+
+    ``toxic`` comes last, so that the finer categories count in the decision.
+    """
     finer = {
         name: F.when(F.col("text").rlike(rf"(?i)\b({'|'.join(terms)})\b"), F.col("toxic")).otherwise(0)
         for name, terms in TOXIC_CATEGORIES.items()
     }
-    return toxicity.fit_chain(labelled.withColumns(finer), ["toxic", *TOXIC_CATEGORIES])
+    return toxicity.fit_chain(labelled.withColumns(finer), [*TOXIC_CATEGORIES, "toxic"])
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ All texts here are made up for the tests.
 """
 
 import random
-from math import ceil, floor
+from collections import Counter
+from math import ceil, exp, floor, log
 
 import numpy as np
 import pytest
@@ -369,6 +370,49 @@ def test_resampling_prefers_texts_like_the_target(spark, odd, empty):
     assert importance.resample(empty, target).count() == 0
 
 
+def test_importance_weights_equal_counted_ratios(spark):
+    texts = ["tree leaf tree", "leaf", "", None, "root bark root bark leaf", "tree leaf tree"]
+    wanted = ["tree leaf", "leaf leaf tree"]
+
+    def grams(text):
+        words = (text or "").split()
+        return words + list(zip(words, words[1:]))
+
+    def shares(collection):
+        counts = Counter(gram for text in collection for gram in grams(text))
+        total = sum(counts.values()) + (1 << importance.BUCKET_BITS)
+        return lambda gram: (counts[gram] + 1) / total
+
+    target, raw = shares(wanted), shares(texts)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = importance.importance_weights(documents, spark.createDataFrame([(x,) for x in wanted], "text string"))
+    weights = {row.doc_id: row.log_weight for row in found.collect()}
+    for k, text in enumerate(texts):
+        ratios = [log(target(gram) / raw(gram)) for gram in grams(text)]
+        if ratios:
+            assert weights[k] == pytest.approx(importance.TYPICAL_GRAMS * sum(ratios) / len(ratios))
+        else:
+            assert weights[k] == min(weights.values())
+
+
+def test_chain_feeds_earlier_probabilities_to_later_models(spark):
+    # Made-up words; "either" holds where one of the two earlier categories does, each shown by its own word.
+    def row(k):
+        first, second = k % 2, k // 2 % 2
+        return k, f"filler{k % 7} " + "aaxx " * first + "bbyy " * second, first, second, int(first or second)
+
+    rows = spark.createDataFrame([row(k) for k in range(400)], "doc_id long, text string, a int, b int, either int")
+    chain = toxicity.fit_chain(rows, ["a", "b", "either"])
+    for found in chain.predict(rows).join(rows, "doc_id").where("doc_id < 28").collect():
+        buckets, earlier = set(toxicity.word_buckets([found.text])[1].tolist()), []
+        for link in chain.links:
+            known = dict(zip(link.buckets.tolist(), link.word_weights))
+            score = link.constant + sum(known.get(x, 0.0) for x in buckets) + sum(p * w for p, w in zip(earlier, link.earlier_weights, strict=True))
+            earlier.append(1 / (1 + exp(-score)))
+        assert (found.a_probability, found.b_probability, found.either_probability) == pytest.approx(tuple(earlier))
+        assert (found.either_probability > 0.5) == found.either
+
+
 def test_toxicity_chain_on_held_out_texts(spark, odd, empty):
     rng = random.Random(9)
     # Invented stand-ins for abusive words; their endings vary.
