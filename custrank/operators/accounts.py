@@ -59,10 +59,3 @@ def latest_account_versions(accounts: DataFrame) -> DataFrame:
         .agg(F.max_by(payload, F.col("updated_at")).alias("row"))
     )
     return latest.select("row.*")
-
-
-def merge_account_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert incoming versions into a current-state table; an older version never replaces a newer one."""
-    return latest_account_versions(
-        current.select(*ACCOUNT_COLUMNS).unionByName(incoming.select(*ACCOUNT_COLUMNS))
-    )

@@ -1,20 +1,24 @@
 """Current-state tables kept by key: transactions by id, accounts by id.
 
-A merge is a union of the current table and the incoming rows reduced to one
-row per key with ``max_by`` over a priority; ``max_by`` aggregates partially
-on the map side, so the shuffle carries at most one row per key and task.
-Tables are versioned folders: a merge writes the next version and never
-rewrites the folder it reads.
+A table is partitioned into buckets by the hash of its key. A merge reads only the
+buckets that incoming keys fall in, reduces their current and the incoming rows to one
+row per key, and writes these buckets as the table's next version. Files of all other
+buckets stay as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrank.functions.parsing import parse_export_timestamp, parse_plain_decimal
-from custrank.sources.tables import path_exists
+from custrank.session import shuffle_partitions
+from custrank.sources.versions import newest_partitions, read_partitions, version_numbers
 
+# Followed by the number of buckets, so that the folders themselves tell it.
+BUCKET_COLUMN = "bucket_of_"
 TRANSACTION_COLUMNS = (
     "transaction_id",
     "customer_id",
@@ -61,46 +65,46 @@ def recent_as_current(recent: DataFrame) -> DataFrame:
     )
 
 
-def merge_transactions(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per non-null transaction_id: a recent-feed row beats history, and among feed rows the
-    latest arrival wins. Inputs carry ``_rank`` and ``_arrival``; so does the result, so that a later
+def latest_transactions(rows: DataFrame) -> DataFrame:
+    """One row per transaction_id: a recent-feed row beats history, and among feed rows the latest
+    arrival wins. The rows carry ``_rank`` and ``_arrival``; so does the result, so that a later
     merge keeps the same precedence."""
-    rows = current.unionByName(incoming).where(F.col("transaction_id").isNotNull())
     payload = F.struct(*[F.col(c) for c in TRANSACTION_COLUMNS + ("_rank", "_arrival")])
     priority = F.struct(F.col("_rank"), F.coalesce(F.col("_arrival"), F.lit("0001-01-01").cast("timestamp_ntz")))
     return rows.groupBy("transaction_id").agg(F.max_by(payload, priority).alias("r")).select("r.*")
 
 
-def upsert_versioned(spark: SparkSession, table: str, incoming: DataFrame, merge) -> DataFrame:
-    """Merge ``incoming`` into the versioned table at ``table`` and return the new version.
-
-    Versions live in ``table/v=<n>``; the newest complete one is current.
-    Re-running with the same input yields the same rows in the next version.
+def merge_by_key(
+    spark: SparkSession,
+    table: str,
+    incoming: DataFrame,
+    key: str,
+    latest: Callable[[DataFrame], DataFrame],
+    *,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Merge ``incoming`` into the table in the folder ``table`` and return the whole table.
+
+    ``latest`` reduces rows to one for each key and keeps their columns. Rows without a key are left out.
+    Merging the same rows again changes nothing. The first merge makes the table and settles its number of
+    ``buckets``, by default the session's number of shuffle partitions; a bucket should fit one task.
     """
-    version = latest_version(spark, table)
-    if version is None:
-        merged = merge(None, incoming)
-        target = f"{table}/v=0"
+    rows, stored = incoming.where(F.col(key).isNotNull()), newest_partitions(spark, table)
+    if stored:
+        column = next(iter(stored)).partition("=")[0]
+        buckets = int(column.removeprefix(BUCKET_COLUMN))
     else:
-        merged = merge(spark.read.parquet(f"{table}/v={version}"), incoming)
-        target = f"{table}/v={version + 1}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
-def transaction_merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    return merge_transactions(incoming.limit(0) if current is None else current, incoming)
+        buckets = buckets or shuffle_partitions(spark)
+        column = f"{BUCKET_COLUMN}{buckets}"
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    if stored:
+        # At most as many numbers as the table has buckets.
+        touched = [f"{column}={row[0]}" for row in rows.select(bucket).distinct().collect()]
+        if not touched:
+            return read_partitions(spark, stored.values(), rows.schema)
+        rows = read_partitions(spark, [stored[name] for name in touched if name in stored], rows.schema).unionByName(rows)
+    # Shuffled by the same hash, each bucket is one task and one file, and grouping by key needs no further shuffle.
+    merged = latest(rows.repartition(buckets, key)).withColumn(column, bucket)
+    version = max(version_numbers(spark, table), default=-1) + 1
+    merged.write.partitionBy(column).parquet(f"{table}/v={version}")
+    return read_partitions(spark, newest_partitions(spark, table).values(), rows.schema)

@@ -141,22 +141,17 @@ def lead_capture_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_current(spark: SparkSession, folder: str) -> DataFrame:
-    table = scratch_path(spark, "accounts_current")
-    return ups.upsert_versioned(
-        spark,
-        table,
-        _inputs(spark, folder).raw.accounts,
-        lambda current, incoming: acc.latest_account_versions(incoming)
-        if current is None
-        else acc.merge_account_versions(current, incoming),
-    )
+    """The latest version of every account, merged into a table kept by account id."""
+    versions = _inputs(spark, folder).raw.accounts.select(*acc.ACCOUNT_COLUMNS)
+    return ups.merge_by_key(spark, scratch_path(spark, "accounts_current"), versions, "account_id", acc.latest_account_versions)
 
 
 def transaction_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction history with the recent feed merged into it, one current row per transaction id."""
     raw = _inputs(spark, folder).raw
     table = scratch_path(spark, "transactions_current")
-    ups.upsert_versioned(spark, table, ups.history_as_current(raw.history), ups.transaction_merge)
-    merged = ups.upsert_versioned(spark, table, ups.recent_as_current(raw.recent), ups.transaction_merge)
+    for rows in (ups.history_as_current(raw.history), ups.recent_as_current(raw.recent)):
+        merged = ups.merge_by_key(spark, table, rows, "transaction_id", ups.latest_transactions)
     return merged.select(*ups.TRANSACTION_COLUMNS)
 
 
