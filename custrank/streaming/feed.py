@@ -3,10 +3,10 @@
 The feed is read as a file stream and processed with ``foreachBatch``. The
 tables on shared storage are the state: each micro-batch writes its own
 folder (``batch_id=<n>``) of transactions that are new or arrived earlier than
-the row known so far, and a new version of the daily totals, both marked
-complete with ``_SUCCESS``. Of each transaction the earliest arrival counts,
-whatever the order of the files. A micro-batch replayed after
-a failure finds its folders complete and skips them, so a restart from the
+the row known so far, and a new version of the daily totals of the months that
+these change, both marked complete with ``_SUCCESS``. Of each transaction the
+earliest arrival counts, whatever the order of the files. A micro-batch replayed
+after a failure finds its folders complete and skips them, so a restart from the
 stream checkpoint neither loses nor repeats rows, and no state store grows
 with the number of transaction ids.
 """
@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 
 from custrank.functions.parsing import lower_equals
 from custrank.operators.transactions import is_late
+from custrank.session import materialize
 from custrank.sources.tables import TXN_RECENT, path_exists
+from custrank.sources.versions import newest_partitions, read_partitions
 
 FEED_COLUMNS = tuple(f.name for f in TXN_RECENT.fields)
 INGESTED_SCHEMA = T.StructType(list(TXN_RECENT.fields) + [T.StructField("late", T.BooleanType())])
@@ -113,6 +115,8 @@ def daily_totals(rows: DataFrame) -> DataFrame:
 
 
 def _update_daily(spark: SparkSession, tables: FeedTables, new_rows_path: str, batch_id: int) -> None:
+    """Add the batch to the daily totals. They are kept by month, and only months with a changed day are
+    read and written; a day left without transactions stays there with a count of zero."""
     target = f"{tables.daily}/v={batch_id}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return
@@ -123,20 +127,18 @@ def _update_daily(spark: SparkSession, tables: FeedTables, new_rows_path: str, b
         replaced = first_arrivals(known.join(new_rows.select("transaction_id"), "transaction_id", "left_semi"))
         taken = daily_totals(replaced)
         increment = increment.unionByName(taken.withColumns({c: -F.col(c) for c in ("txn_count", "total_amount")}))
-    previous = [p for v, p in _complete_folders(spark, tables.daily, "v=") if v < batch_id]
-    if previous:
-        old = spark.read.parquet(previous[-1])
-        merged = (
-            old.unionByName(increment)
-            .groupBy("customer_id", "day")
-            .agg(F.sum("txn_count").alias("txn_count"), F.sum("total_amount").alias("total_amount"))
-            .where("txn_count > 0")
+    month = F.coalesce(F.date_format("day", "yyyy-MM"), F.lit("none"))
+    stored = newest_partitions(spark, tables.daily, before=batch_id)
+    if stored:
+        increment = materialize(increment, "daily-increment")
+        changed = [f"month={row[0]}" for row in increment.select(month).distinct().collect()]
+        old = read_partitions(spark, [stored[name] for name in changed if name in stored], increment.schema)
+        increment = old.unionByName(increment).groupBy("customer_id", "day").agg(
+            F.sum("txn_count").alias("txn_count"), F.sum("total_amount").alias("total_amount")
         )
-    else:
-        merged = increment
-    merged.select("customer_id", "day", F.col("txn_count").cast("bigint"), "total_amount").write.mode(
-        "overwrite"
-    ).parquet(target)
+    # Few files for a month, several for a large one.
+    by_month = increment.withColumn("month", month).hint("rebalance", "month")
+    by_month.write.partitionBy("month").mode("overwrite").parquet(target)
 
 
 def run_feed(
@@ -167,7 +169,5 @@ def ingested_transactions(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def daily_activity(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    versions = _complete_folders(spark, tables.daily, "v=")
-    if not versions:
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    return spark.read.parquet(versions[-1][1])
+    schema = T.StructType.fromDDL(DAILY_SCHEMA)
+    return read_partitions(spark, newest_partitions(spark, tables.daily).values(), schema).where("txn_count > 0")

@@ -60,6 +60,23 @@ def test_the_earliest_arrival_counts_whatever_the_order_of_files(spark):
         assert days == {"2026-01-01": (1, 7.0), "2026-01-02": (1, 1.5)}
 
 
+def test_a_batch_leaves_the_totals_of_other_months_alone(spark):
+    batches = [
+        [feed_row("T1", "2026-01-02 10:00", 5.0, "2026-03-03"), feed_row("T2", "2026-02-02 10:00", 6.0, "2026-03-03")],
+        [feed_row("T3", "2026-03-05 10:00", 7.0, "2026-03-06"), feed_row("T2", "2026-03-05 11:00", 1.0, "2026-03-01")],
+    ]
+    folder, tables, files = scratch_path(spark, "feed"), feed.FeedTables(scratch_path(spark, "tables")), []
+    for rows in batches:
+        spark.createDataFrame(rows, TXN_RECENT).coalesce(1).write.mode("append").parquet(f"{folder}/txn_recent.parquet")
+        feed.run_feed(spark, folder, tables)
+        files.append({x.split("month=")[1].split("/")[0]: x for x in feed.daily_activity(spark, tables).inputFiles()})
+    assert files[0].keys() == {"2026-01", "2026-02"} and files[1].keys() == {"2026-01", "2026-02", "2026-03"}
+    assert files[0]["2026-01"] == files[1]["2026-01"] and files[0]["2026-02"] != files[1]["2026-02"]
+    # The earlier arrival of T2 has another day; nothing is left of its first one.
+    days = {str(row.day): (row.txn_count, row.total_amount) for row in feed.daily_activity(spark, tables).collect()}
+    assert days == {"2026-01-02": (1, 5.0), "2026-03-05": (2, 8.0)}
+
+
 def test_union_keeps_all_rows_and_plain_amounts(spark):
     # Made-up transactions; the amounts are tiny, huge and absent.
     history = spark.createDataFrame([("T1", "A", "unknown", "1,250.00", None, None, "web", None)], TXN_HISTORY)
