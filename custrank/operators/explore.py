@@ -26,6 +26,15 @@ EXPLORER_COLUMNS = (
     "city",
 )
 
+# How Parquet files of ``sorted_for_lookup`` are written. A lookup reads one small row group at most; the bloom
+# filters also rule out ids that lie within a group's range but do not occur.
+LOOKUP_GROUP_ROWS = 50_000
+LOOKUP_FILES = {
+    "parquet.block.row.count.limit": LOOKUP_GROUP_ROWS,
+    "parquet.bloom.filter.enabled#customer_id": "true",
+    "parquet.bloom.filter.expected.ndv#customer_id": LOOKUP_GROUP_ROWS,
+}
+
 
 def lead_profile(scores: DataFrame, profiles: DataFrame) -> DataFrame:
     """Lead scores joined to one profile row per customer."""
@@ -201,13 +210,13 @@ def customer_picker(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return ranked.select("position", "customer_id", label.alias("label")).orderBy("position")
 
 
-def customer_lookup(view: DataFrame, drivers: DataFrame | None, customer_id: str) -> DataFrame:
-    row = view.where(F.col("customer_id") == F.lit(customer_id))
+def lead_records(view: DataFrame, drivers: DataFrame | None) -> DataFrame:
+    """What a lookup tells about each lead: score, profile and, if known, the explanation."""
     if drivers is None:
-        row = row.withColumn("top_drivers", F.lit(None).cast("string"))
+        rows = view.withColumn("top_drivers", F.lit(None).cast("string"))
     else:
-        row = row.join(drivers.select("customer_id", "top_drivers"), "customer_id", "left")
-    return row.select(
+        rows = view.join(drivers.select("customer_id", "top_drivers"), "customer_id", "left")
+    return rows.select(
         "customer_id",
         "lead_score",
         "lead_category",
@@ -220,6 +229,16 @@ def customer_lookup(view: DataFrame, drivers: DataFrame | None, customer_id: str
     )
 
 
+def sorted_for_lookup(records: DataFrame) -> DataFrame:
+    """In the order of ids, so that each file, row group and page has a narrow range of them."""
+    return records.repartitionByRange("customer_id").sortWithinPartitions("customer_id")
+
+
+def customer_lookup(records: DataFrame, customer_id: str) -> DataFrame:
+    """The record of one customer, by its exact id; no row if there is none."""
+    return records.where(F.col("customer_id") == F.lit(customer_id))
+
+
 def masked_contacts(profiles: DataFrame) -> DataFrame:
     return profiles.select(
         "customer_id",

@@ -50,8 +50,8 @@ from custrank.operators.unusual import unusual_transactions as unusual_of
 from custrank.plans import backtest, runs
 from custrank.plans.evaluation import activity_evaluation_frame
 from custrank.plans.inputs import RankingInputs
-from custrank.plans.modeling import ModelRun, saved_feature_count
-from custrank.session import materialize, scratch_path, shared_root
+from custrank.plans.modeling import ModelRun, saved_feature_count, state_folder
+from custrank.session import materialize, scratch_path, shared_root, written_once
 from custrank.sources.csv_files import read_csv, write_csv
 from custrank.streaming import feed, reactivation
 
@@ -531,12 +531,18 @@ def per_lead_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return _activity_drivers(_inputs(spark, folder))
 
 
-def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Lookup of the best-ranked lead (the first row of ``top_leads``)."""
+def customer_lookup(spark: SparkSession, folder: str, customer_id: str | None = None) -> DataFrame:
+    """Score, profile and explanation of one lead, by default the best-ranked one.
+
+    The first lookup writes the records of all leads sorted by id; later ones read only a small part of that.
+    """
     inputs = _inputs(spark, folder)
-    first = runs.top_leads(inputs.activity_lead_scores).where(F.col("position") == 1).first()
-    customer = first["customer_id"] if first is not None else ""
-    return exp.customer_lookup(_view(inputs), _activity_drivers(inputs), customer)
+    build = lambda: exp.sorted_for_lookup(exp.lead_records(_view(inputs), _activity_drivers(inputs)))
+    records = written_once(spark, state_folder(inputs, "leads"), build, exp.LOOKUP_FILES)
+    if customer_id is None:
+        best = runs.top_leads(records, 1).first()
+        customer_id = best["customer_id"] if best else ""
+    return exp.customer_lookup(records, customer_id)
 
 
 def explanation_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,12 +37,16 @@ from custrank.sources.tables import SCHEMAS, path_exists, table_path, table_stat
 
 
 def default_model_root(inputs: RankingInputs) -> str:
-    """A model folder on shared storage that outlives the session, keyed by configuration, snapshot and the
-    state of the input tables, so that changed data never meets models fitted on earlier rows."""
+    return state_folder(inputs, "models")
+
+
+def state_folder(inputs: RankingInputs, kind: str) -> str:
+    """A folder on shared storage that outlives the session, keyed by configuration, snapshot and the state of
+    the input tables, so that changed data never meets models or tables made from earlier rows."""
     config = {k: v for k, v in asdict(inputs.config).items() if k != "extra"}
     tables = [table_state(inputs.spark, table_path(inputs.folder, name)) for name in SCHEMAS] if inputs.folder else []
     key = json.dumps([inputs.folder, tables, inputs.given_snapshot, config], sort_keys=True, default=str)
-    return f"{shared_root(inputs.spark)}/custrank/models/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    return f"{shared_root(inputs.spark)}/custrank/{kind}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def saved_feature_count(inputs: RankingInputs) -> int | None:

@@ -399,7 +399,7 @@ def lead_explorer_session(inputs: RankingInputs, choice: exp.LeadFilter = exp.Le
             "top_products": exp.top_products(rows),
             "lead_table": exp.lead_table(rows, inputs.profiles),
             "customer_picker": exp.customer_picker(rows, inputs.profiles),
-            "customer_lookup": exp.customer_lookup(view, None, first["customer_id"] if first else ""),
+            "customer_lookup": exp.customer_lookup(exp.lead_records(view, None), first["customer_id"] if first else ""),
             "masked_contacts": exp.masked_contacts(inputs.profiles),
         }
         served = _write_tables(views, scratch_path(spark, "lead_explorer"))

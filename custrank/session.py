@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,8 +72,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def written_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, which is built and written first if it is not there.
+def written_once(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], options: Mapping[str, str | int] | None = None
+) -> DataFrame:
+    """The table at ``path``, which is built and written, with these Parquet ``options``, first if it is not there.
 
     It appears there whole: it is written beside ``path`` and renamed. When two sessions
     build it at once, the first to finish provides it.
@@ -83,7 +85,7 @@ def written_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(final):
         own = f"{path}-{uuid.uuid4().hex}"
-        build().write.parquet(own)
+        build().write.options(**(options or {})).parquet(own)
         if files.exists(final) or not files.rename(jvm.org.apache.hadoop.fs.Path(own), final):
             return spark.read.parquet(own)
     return spark.read.parquet(path)
