@@ -168,7 +168,8 @@ def permutation_importance(
     Each repeat's permutation pairs row i (in id order) with the row at
     position i in a seeded hash order, realised as one equi-join on the
     position for all repeats together. The (row, repeat, feature) grid is
-    then scored by the model in one distributed transform.
+    then scored by the model in one distributed transform. It holds only the
+    features that the trees split on; the others cannot matter and get zeros.
     """
     spark = matrix.sparkSession
     base = matrix.select("customer_id", "features", "feature_names", F.col(actual).cast("double").alias("_a"))
@@ -176,7 +177,7 @@ def permutation_importance(
     if names is None:
         return spark.createDataFrame([], "feature string, importance_mean double, importance_std double")
     feature_names = list(names["feature_names"])
-    n_features = len(feature_names)
+    used = [k for k, gain in enumerate(model.featureImportances.toArray()) if gain > 0]
     indexed = ordered_positions(base, [F.col("customer_id").asc()], out="_i")
     repeats_df = spark.range(repeats).select(F.col("id").cast("int").alias("_k"))
     shuffled = indexed.select("customer_id", F.col("features").alias("_donor")).crossJoin(F.broadcast(repeats_df))
@@ -187,7 +188,7 @@ def permutation_importance(
     n_rows = indexed.count()
     donors = shuffled.select("_k", (F.col("_p") - F.col("_k") * F.lit(n_rows)).alias("_i"), "_donor")
     paired = indexed.join(donors, "_i")
-    grid = paired.withColumn("_f", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))))
+    grid = paired.withColumn("_f", F.explode(F.lit(used).cast("array<int>")))
     swapped = F.transform(
         F.col("features"), lambda x, idx: F.when(idx == F.col("_f"), F.col("_donor")[idx]).otherwise(x)
     )
@@ -199,10 +200,11 @@ def permutation_importance(
     deltas = per_repeat.crossJoin(F.broadcast(baseline)).withColumn("_d", F.col("_mae") - F.col("_base"))
     names_df = spark.createDataFrame(list(enumerate(feature_names)), "_f int, feature string")
     summary = deltas.groupBy("_f").agg(
-        F.avg("_d").alias("importance_mean"), F.coalesce(F.stddev_pop("_d"), F.lit(0.0)).alias("importance_std")
+        F.avg("_d").alias("importance_mean"), F.stddev_pop("_d").alias("importance_std")
     )
     return (
-        summary.join(names_df, "_f")
+        names_df.join(summary, "_f", "left")
+        .na.fill(0.0, ["importance_mean", "importance_std"])
         .select("feature", "importance_mean", "importance_std", "_f")
         .orderBy(F.col("importance_mean").desc(), F.col("_f").asc())
         .drop("_f")

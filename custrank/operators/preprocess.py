@@ -19,8 +19,10 @@ from custrank.config import DEFAULT_CONFIG, FORBIDDEN_COLUMNS, RankingConfig, fo
 from custrank.operators.rank import exact_medians, ordered_positions
 
 MISSING_VALUE = "missing"
-# Frequency tables up to this many rows are broadcast; larger ones use a shuffle join.
-BROADCAST_FREQUENCY_ROWS = 1_000_000
+# The frequencies of a feature are broadcast up to this size; larger ones use a shuffle join.
+BROADCAST_FREQUENCY_BYTES = 64 << 20
+# What a row of them takes in memory besides its text.
+FREQUENCY_ROW_BYTES = 64
 
 
 def assert_no_leakage(feature_names: list[str] | tuple[str, ...]) -> None:
@@ -124,14 +126,15 @@ def category_frequencies(features: DataFrame, config: RankingConfig = DEFAULT_CO
 @dataclass(frozen=True)
 class FeatureSpec:
     """Fitted preprocessing: medians and missing flags (bounded by the feature count, kept as
-    literals) and the frequency table (kept as a DataFrame; its size grows with the data)."""
+    literals) and the frequency table (kept as a DataFrame; its size grows with the data). ``broadcast``
+    names the features whose frequencies are small enough to be sent to every executor."""
 
     numeric: tuple[str, ...]
     medians: tuple[float, ...]
     missing: tuple[str, ...]
     categorical: tuple[str, ...]
     frequencies: DataFrame
-    frequency_rows: int
+    broadcast: frozenset[str]
 
     @property
     def feature_names(self) -> list[str]:
@@ -148,13 +151,15 @@ def fit_spec(train: DataFrame, config: RankingConfig = DEFAULT_CONFIG, *, exact:
     by_name = {r["column_name"]: r for r in rows}
     numeric = tuple(config.numeric_features)
     frequencies = category_frequencies(train, config).checkpoint(eager=True)
+    sizes = frequencies.groupBy("column_name").agg(F.sum(F.octet_length("value") + FREQUENCY_ROW_BYTES).alias("bytes"))
+    small = sizes.where(F.col("bytes") <= BROADCAST_FREQUENCY_BYTES).collect()
     spec = FeatureSpec(
         numeric=numeric,
         medians=tuple(float(by_name[c]["median"]) for c in numeric),
         missing=tuple(c for c in numeric if by_name[c]["has_nulls"]),
         categorical=tuple(config.categorical_features),
         frequencies=frequencies,
-        frequency_rows=frequencies.count(),
+        broadcast=frozenset(row["column_name"] for row in small),
     )
     assert_no_leakage(spec.feature_names)
     return spec
@@ -163,14 +168,12 @@ def fit_spec(train: DataFrame, config: RankingConfig = DEFAULT_CONFIG, *, exact:
 def _frequency_lookup(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Adds ``<col>_freq`` for every categorical column via joins on (value)."""
     freq = spec.frequencies
-    small = spec.frequency_rows <= BROADCAST_FREQUENCY_ROWS
     out = df
     for c in spec.categorical:
         table = freq.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("freq").alias(f"{c}_freq")
         )
-        # Broadcast only below the measured bound; otherwise a shuffle join.
-        table = F.broadcast(table) if small else table
+        table = F.broadcast(table) if c in spec.broadcast else table
         key = F.coalesce(F.col(c), F.lit(MISSING_VALUE))
         out = out.join(table, key == F.col(f"_{c}_value"), "left").drop(f"_{c}_value")
     return out

@@ -39,6 +39,7 @@ from custrank.operators.bootstrap import metric_intervals as intervals_of
 from custrank.operators.calibration import correct
 from custrank.operators.cohorts import cohort_value as cohort_value_of
 from custrank.operators.contributions import value_contributions
+from custrank.operators.documents import random_rows
 from custrank.operators.identity import identity_groups
 from custrank.operators.leaderboard import model_leaderboard as leaderboard_of
 from custrank.operators.models import permutation_importance as importance_of
@@ -249,11 +250,9 @@ def trained_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboard_of(predictions)
 
 
-def prediction_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """The first held-out prediction rows by customer id: the bounded sample the forecast
-    document carries (the full table is ``holdout_predictions``)."""
-    predictions = _model_run(spark, folder).holdout_predictions
-    return predictions.orderBy("customer_id").limit(runs.PREDICTION_SAMPLE_ROWS)
+def prediction_sample(spark: SparkSession, folder: str, rows: int = runs.PREDICTION_SAMPLE_ROWS) -> DataFrame:
+    """The random sample of held-out predictions that the forecast document carries (all of them: ``holdout_predictions``)."""
+    return random_rows(_model_run(spark, folder).holdout_predictions, "customer_id", rows).orderBy("customer_id")
 
 
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:

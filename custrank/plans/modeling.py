@@ -63,7 +63,7 @@ def _spec_to_json(spec: FeatureSpec) -> dict:
         "medians": list(spec.medians),
         "missing": list(spec.missing),
         "categorical": list(spec.categorical),
-        "frequency_rows": spec.frequency_rows,
+        "broadcast": sorted(spec.broadcast),
     }
 
 
@@ -120,7 +120,7 @@ class ModelRun:
                 missing=tuple(meta["missing"]),
                 categorical=tuple(meta["categorical"]),
                 frequencies=frequencies,
-                frequency_rows=meta["frequency_rows"],
+                broadcast=frozenset(meta.get("broadcast", ())),
             )
             return spec, value, propensity
         spec = fit_spec(self.train_rows, self.config)

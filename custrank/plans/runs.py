@@ -32,7 +32,7 @@ from custrank.plans.inputs import RankingInputs
 from custrank.plans.modeling import ModelRun, default_model_root
 from custrank.session import scratch_path
 
-# Bounded samples of row-level tables carried inside documents.
+# Sizes of the random samples of row-level tables carried inside documents.
 PREDICTION_SAMPLE_ROWS = 40
 RESIDUAL_SAMPLE_ROWS = 60
 RISK_SIGNAL_ROWS = 100
@@ -174,7 +174,7 @@ def overview_document(a: RunArtifacts) -> DataFrame:
     )
 
 
-def forecast_document(a: RunArtifacts) -> DataFrame:
+def forecast_document(a: RunArtifacts, sample_rows: int = PREDICTION_SAMPLE_ROWS) -> DataFrame:
     latest = a.scores.agg(
         F.coalesce(F.sum("expected_value"), F.lit(0.0)).alias("total_expected_value"),
         F.avg("predicted_propensity").alias("mean_propensity"),
@@ -184,7 +184,7 @@ def forecast_document(a: RunArtifacts) -> DataFrame:
         a.spark,
         "forecast",
         {
-            "predictions": docs.rows_section(a.predictions, ["customer_id"], PREDICTION_SAMPLE_ROWS),
+            "predictions": docs.rows_section(docs.random_rows(a.predictions, "customer_id", sample_rows), ["customer_id"]),
             "scenarios": docs.rows_section(a.forecasts, ["scenario", "month"]),
             "latest": docs.row_section(latest),
         },
@@ -207,14 +207,14 @@ def models_document(a: RunArtifacts) -> DataFrame:
     )
 
 
-def diagnostics_document(a: RunArtifacts) -> DataFrame:
+def diagnostics_document(a: RunArtifacts, sample_rows: int = RESIDUAL_SAMPLE_ROWS) -> DataFrame:
     return docs.document(
         a.spark,
         "diagnostics",
         {
             "summary": docs.row_section(diag.residual_summary(a.residuals)),
             "distribution": docs.rows_section(diag.error_distribution(a.residuals), ["bucket"]),
-            "records": docs.rows_section(a.residuals, ["customer_id"], RESIDUAL_SAMPLE_ROWS),
+            "records": docs.rows_section(docs.random_rows(a.residuals, "customer_id", sample_rows), ["customer_id"]),
             "feature_importance": docs.rows_section(a.importance, ["feature"]),
         },
     )

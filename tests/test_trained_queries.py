@@ -35,8 +35,8 @@ def test_trained_leaderboard_and_sample(spark, small_folder, few_rounds):
     sample = jobs.prediction_sample(spark, small_folder).collect()
     ids = [r.customer_id for r in sample]
     assert len(ids) == min(40, rows)
-    all_ids = sorted(r.customer_id for r in predictions.select("customer_id").collect())
-    assert ids == all_ids[: len(ids)]
+    assert ids == sorted(ids) and set(ids) <= {r.customer_id for r in predictions.select("customer_id").collect()}
+    assert {r.customer_id for r in jobs.prediction_sample(spark, small_folder, 5).collect()} <= set(ids)
 
 
 def test_training_run_reports_its_models(spark, small_folder, few_rounds):
