@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from custrank.config import DEFAULT_CONFIG
 from custrank.operators import preprocess as prep
 from custrank.operators.documents import random_rows
-from custrank.operators.models import fit_value_model, permutation_importance
+from custrank.operators.models import fit_value_model, permutation_importance, training_partitions
 
 CONFIG = dataclasses.replace(DEFAULT_CONFIG, numeric_features=("age", "risk_score"), categorical_features=("city", "gender"))
 
@@ -55,3 +55,7 @@ def test_random_rows_are_spread_and_repeatable(spark):
     assert chosen[0] == chosen[1] and len(chosen[0]) == 400
     assert 150 < sum(key < "C05000" for key in chosen[0]) < 250
     assert chosen[0] != sorted(row.customer_id for row in random_rows(table, "customer_id", 400, seed=1).collect())
+
+
+def test_training_rows_are_dealt_to_every_core():
+    assert [training_partitions(rows, 12) for rows in (0, 9_000, 30_000, 1_000_000, 60_000_000)] == [1, 1, 3, 12, 30]
