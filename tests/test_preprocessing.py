@@ -2,13 +2,21 @@
 
 import dataclasses
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from custrank.config import DEFAULT_CONFIG
 from custrank.operators import preprocess as prep
 from custrank.operators.documents import random_rows
-from custrank.operators.models import fit_value_model, permutation_importance, training_partitions
+from custrank.operators.models import (
+    fit_value_model,
+    permutation_importance,
+    permuted_errors,
+    predict_value,
+    training_partitions,
+    trees_of,
+)
 
 CONFIG = dataclasses.replace(DEFAULT_CONFIG, numeric_features=("age", "risk_score"), categorical_features=("city", "gender"))
 
@@ -57,5 +65,22 @@ def test_random_rows_are_spread_and_repeatable(spark):
     assert chosen[0] != sorted(row.customer_id for row in random_rows(table, "customer_id", 400, seed=1).collect())
 
 
+def test_permuted_errors_equal_the_scores_of_changed_rows(spark):
+    value = (F.col("id") % 7 * 100 + F.col("id") % 3 * 50).cast("double")
+    parts = [(F.col("id") % k).cast("double") for k in (7, 3, 5)]
+    rows = spark.range(210).select("id", F.array(*parts).alias("features"), value.alias("revenue"))
+    model = fit_value_model(rows, "revenue", dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=5, max_depth=4))
+    table = rows.orderBy("id").toPandas()
+    features = np.array(table["features"].tolist()).T
+    found = permuted_errors(trees_of(model), [0, 1, 2], features, features[:, ::-1], table["revenue"].to_numpy())
+    for k in range(4):
+        changed = features.copy()
+        if k:
+            changed[k - 1] = changed[k - 1][::-1]
+        again = spark.createDataFrame(list(zip(range(210), changed.T.tolist())), "id long, features array<double>")
+        predicted = predict_value(model, again).orderBy("id").toPandas()["predicted_cltv"]
+        assert np.allclose(found[:, k], np.abs(table["revenue"] - predicted))
+
+
 def test_training_rows_are_dealt_to_every_core():
     assert [training_partitions(rows, 12) for rows in (0, 9_000, 30_000, 1_000_000, 60_000_000)] == [1, 1, 3, 12, 30]
