@@ -13,7 +13,7 @@ a failure gives the same rows again.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,6 +52,19 @@ def joined_periods(periods: pd.DataFrame, quiet_days: int) -> pd.DataFrame:
     return rows.groupby("period").agg({"customer_id": "first", "first": "min", "last": "max", "fed": "any"})
 
 
+def with_periods(known: list[list], new: Iterable[tuple[int, int, bool]], quiet_days: int) -> list[list]:
+    """One customer's periods as in ``joined_periods``, from those known and new ones, as plain lists: state is updated
+    for each customer on its own, where building tables would take most of the time."""
+    joined: list[list] = []
+    for first, last, fed in sorted([*map(tuple, known), *new]):
+        if joined and first - joined[-1][1] < (quiet_days + 1) * MICROS_PER_DAY:
+            own = joined[-1]
+            own[1], own[2] = max(own[1], last), own[2] or (fed and first == own[0])
+        else:
+            joined.append([first, last, fed])
+    return joined
+
+
 def history_periods(history: DataFrame, quiet_days: int) -> DataFrame:
     """Active periods of the history export, not yet joined: one per customer and span too short to hold a quiet time."""
     time = micros(F.col("transaction_date"))
@@ -74,15 +87,16 @@ def watch(periods: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         known = json.loads(state.get[0]) if state.exists else []
-        own = pd.DataFrame([(key[0], *period) for period in known], columns=["customer_id", "first", "last", "fed"])
+        periods = known
         for batch in batches:
-            own = joined_periods(pd.concat([own, batch]) if len(own) else batch, quiet_days)
-        periods = own[["first", "last", "fed"]].astype(object).values.tolist()
-        state.update((json.dumps([[int(first), int(last), bool(fed)] for first, last, fed in periods]),))
+            new = zip(*(batch[name].tolist() for name in ("first", "last", "fed")))
+            periods = with_periods(periods, new, quiet_days)
+        state.update((json.dumps(periods),))
         before, now = alerts_of(known), alerts_of(periods)
         changes = [(key[0], at, previous, True) for at, previous in now.items() if before.get(at) != previous]
         changes += [(key[0], at, previous, False) for at, previous in before.items() if at not in now]
-        yield pd.DataFrame(changes, columns=["customer_id", "reactivated_at", "previous_txn", "stands"])
+        if changes:
+            yield pd.DataFrame(changes, columns=["customer_id", "reactivated_at", "previous_txn", "stands"])
 
     return (
         periods.mapInPandas(join_batches, PERIOD)

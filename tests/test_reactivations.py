@@ -1,5 +1,7 @@
 """Alerts for returning customers: any order of arrival, late rows, and a stop between files."""
 
+import itertools
+
 from pyspark.sql import functions as F
 
 from custrank.plans.reference_sql import reference_queries
@@ -46,3 +48,13 @@ def test_a_late_row_moves_and_withdraws_alerts(spark):
     # A gap of 180 days and 23 hours is not over 180 whole days.
     assert arrive(("T5", "A", "2025-07-01 09:00:00", "COMPLETED")) == [("A", "2026-03-01", "2025-07-01", 243)]
     assert arrive(("T6", "A", "2025-10-01 09:00:00", "Completed"), ("T7", "B", "2025-10-01", "Pending")) == []
+
+
+def test_periods_of_one_customer_join_in_any_order():
+    day = reactivation.MICROS_PER_DAY
+    new = [(0, 10 * day, False), (150 * day, 150 * day, True), (400 * day, 400 * day, True), (400 * day, 401 * day, False)]
+    expected = [[0, 150 * day, False], [400 * day, 401 * day, True]]
+    for order in itertools.permutations(new):
+        assert reactivation.with_periods(reactivation.with_periods([], order[:2], 180), order[2:], 180) == expected
+    # The late row closes the gap.
+    assert reactivation.with_periods(expected, [(300 * day, 300 * day, True)], 180) == [[0, 401 * day, False]]
