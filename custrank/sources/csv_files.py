@@ -18,6 +18,9 @@ FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file with line breaks in its text is read by one task, so no file may grow with the table.
+FILE_ROWS = 500_000
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as text in full precision, lists joined with '; '."""
@@ -30,7 +33,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Null and empty text become empty fields.
     """
-    as_text(df).write.mode("overwrite").options(**FORMAT, emptyValue="").csv(path)
+    as_text(df).write.mode("overwrite").options(**FORMAT, emptyValue="", maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = T.StructType()) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custrank.operators import metrics as met
+from custrank.sources import csv_files
 from custrank.sources.csv_files import column_profile, load_delivery, read_csv, write_csv
 from custrank.sources.tables import SCHEMAS
 
@@ -49,3 +50,10 @@ def test_metrics_of_no_rows_are_one_row(spark):
     empty = spark.createDataFrame([], "customer_id string, y int, s double")
     assert [tuple(r) for r in met.roc_auc(empty, "y", "s").collect()] == [(None, 0, 0)]
     assert met.regression_metrics(empty, "y", "s").count() == met.directional_accuracy(empty, "y", "s").count() == 1
+
+
+def test_large_tables_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 10)
+    write_csv(spark.range(25).coalesce(1), str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").glob("part-*.csv"))) == 3
+    assert read_csv(spark, str(tmp_path / "t")).count() == 25
