@@ -29,11 +29,15 @@ FEED_COLUMNS = tuple(f.name for f in TXN_RECENT.fields)
 INGESTED_SCHEMA = T.StructType(list(TXN_RECENT.fields) + [T.StructField("late", T.BooleanType())])
 
 
-def feed_stream(spark: SparkSession, folder: str, file_name: str = "txn_recent.parquet", files_per_batch: int = 1):
-    """The recent feed, one file or a folder of part files called ``file_name`` in ``folder``, as a stream of files."""
+def feed_stream(spark: SparkSession, folder: str, file_name: str = "txn_recent.parquet", bytes_per_batch: int = 1 << 30):
+    """The recent feed, one file or a folder of part files called ``file_name`` in ``folder``, as a stream of files.
+
+    Files that wait together are taken together up to ``bytes_per_batch``, because each batch is compared with all
+    transactions known before it.
+    """
     return (
         spark.readStream.schema(TXN_RECENT)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         # A pattern, because a stream takes a single file only by one.
         .parquet(f"{folder}/{{{file_name}}}")
     )

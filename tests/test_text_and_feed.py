@@ -83,3 +83,13 @@ def test_union_keeps_all_rows_and_plain_amounts(spark):
     recent = spark.createDataFrame([], TXN_RECENT)
     rows = union_exports(history, recent).collect()
     assert [(row.amount, row.transaction_date, row.ingested_at) for row in rows] == [("1,250.00", "unknown", None)]
+
+
+def test_files_that_wait_together_are_one_batch(spark):
+    folder, tables = scratch_path(spark, "feed"), feed.FeedTables(scratch_path(spark, "tables"))
+    for k in range(3):
+        rows = [feed_row(f"T{k}", "2026-01-02 10:00", 5.0, "2026-03-03")]
+        spark.createDataFrame(rows, TXN_RECENT).coalesce(1).write.mode("append").parquet(f"{folder}/txn_recent.parquet")
+    feed.run_feed(spark, folder, tables)
+    assert [batch for batch, _ in feed._complete_folders(spark, tables.ingested, "batch_id=")] == [0]
+    assert feed.ingested_transactions(spark, tables).count() == 3
