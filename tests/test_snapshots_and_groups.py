@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from custrank.config import DEFAULT_CONFIG, NUMERIC_FEATURES
 from custrank.operators.drift import feature_drift
-from custrank.operators.features import month_starts
+from custrank.operators.features import feature_backfill, month_starts
+from custrank.operators.transactions import clean_transactions
 from custrank.plans import jobs, modeling
 from custrank.plans.inputs import RankingInputs
 from custrank.plans.modeling import ModelRun
@@ -74,3 +75,12 @@ def test_models_are_loaded_for_equal_data_and_fitted_anew_for_changed_data(spark
     feed = spark.read.parquet(f"{small_folder}/txn_recent.parquet")
     feed.limit(5).write.mode("append").parquet(f"{tmp_path}/txn_recent.parquet")
     assert ModelRun(RankingInputs(spark, str(tmp_path), config)).paths != first.paths
+
+
+def test_backfill_shuffles_nothing_for_each_date(spark, odd_folder):
+    raw = RankingInputs(spark, odd_folder).raw
+    clean = clean_transactions(raw.history, raw.recent)
+    rows = feature_backfill(raw.customers, raw.accounts, clean, month_starts(dt.date(2024, 6, 1)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("snapshot_date" in line for line in shuffles)
