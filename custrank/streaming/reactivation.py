@@ -54,7 +54,7 @@ def joined_periods(periods: pd.DataFrame, quiet_days: int) -> pd.DataFrame:
 
 def with_periods(known: list[list], new: Iterable[tuple[int, int, bool]], quiet_days: int) -> list[list]:
     """One customer's periods as in ``joined_periods``, from those known and new ones, as plain lists: state is updated
-    for each customer on its own, where building tables would take most of the time."""
+    for each customer on its own, where building a table each time is slow."""
     joined: list[list] = []
     for first, last, fed in sorted([*map(tuple, known), *new]):
         if joined and first - joined[-1][1] < (quiet_days + 1) * MICROS_PER_DAY:
