@@ -6,7 +6,7 @@ import pytest
 
 from custrank.config import DEFAULT_CONFIG
 from custrank.operators.leaderboard import CANDIDATES
-from custrank.plans import jobs, runs
+from custrank.plans import jobs, modeling, runs
 from custrank.plans.inputs import RankingInputs
 from custrank.session import scratch_path
 
@@ -59,6 +59,17 @@ def test_reports_are_written_in_full(spark, small_folder):
         assert (written[name].rows, written[name].column_names) == (expected.count(), expected.columns)
 
 
+def test_reports_that_share_inputs_compute_importance_once(spark, small_folder, monkeypatch):
+    calls = []
+    once = modeling.permutation_importance
+    monkeypatch.setattr(modeling, "permutation_importance", lambda *a, **k: calls.append(1) or once(*a, **k))
+    inputs = RankingInputs(spark, small_folder, FEW_ROUNDS)
+    importance = jobs.permutation_importance(spark, inputs).collect()
+    assert jobs.explanation_summary(spark, inputs).count() == 1
+    assert len(calls) == 1
+    assert [r.importance_mean for r in importance] == sorted((r.importance_mean for r in importance), reverse=True)
+
+
 def test_explorer_views_and_whole_run_are_written(spark, small_folder, few_rounds):
     views = {r.view: r for r in jobs.lead_explorer_session(spark, small_folder).collect()}
     assert views["kpis"].rows == 1
