@@ -1,6 +1,7 @@
 """Queries over the trained models, run with a few boosting rounds to keep the test short."""
 
 import dataclasses
+import types
 
 import pytest
 
@@ -85,3 +86,12 @@ def test_explorer_views_and_whole_run_are_written(spark, small_folder, few_round
     assert refreshed["risk_signals"] == run["risk_signals"].rows
     with pytest.raises(FileNotFoundError, match="no saved models"):
         runs.artifact_refresh(inputs, out, model_root=f"{out}/none")
+
+
+def test_written_artifacts_are_read_from_their_tables(spark):
+    out = scratch_path(spark, "artifacts")
+    artifacts = types.SimpleNamespace(spark=spark, risk=spark.range(5))
+    assert runs._write_artifacts(artifacts, {"risk": "risk_signals"}, out) == [("risk_signals", f"{out}/risk_signals", 5)]
+    assert artifacts.risk.count() == 5
+    table = f"{out.rsplit('/', 1)[-1]}/risk_signals/"
+    assert artifacts.risk.inputFiles() and all(table in file for file in artifacts.risk.inputFiles())
