@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from custrank.config import DEFAULT_CONFIG
 from custrank.operators import boosting, models
-from custrank.operators.models import boosted_trees, fit_propensity_model, fit_value_model, predict_value
+from custrank.operators.models import boosted_trees, fit_both_models, fit_propensity_model, fit_value_model, predict_value
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,26 @@ def test_jobs_do_not_grow_with_rounds_on_few_rows(spark, rows):
         used.append(len(context.statusTracker().getJobIdsForGroup(f"rounds-{rounds}")))
     context.setLocalProperty("spark.jobGroup.id", None)
     assert used[0] == used[1]
+
+
+def test_both_models_share_their_jobs_and_equal_those_fitted_alone(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1000)
+    monkeypatch.setattr(models, "LEAST_PARTITION_ROWS", 1000)
+    config = dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=12)
+    context = spark.sparkContext
+
+    def jobs(name, fit):
+        context.setJobGroup(name, "boosting")
+        fitted = fit()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return fitted, len(context.statusTracker().getJobIdsForGroup(name))
+
+    value, one = jobs("value", lambda: fit_value_model(rows, "revenue", config))
+    conversion, other = jobs("conversion", lambda: fit_propensity_model(rows, "converted", config))
+    both, shared = jobs("both", lambda: fit_both_models(rows, "revenue", "converted", config))
+    alone = conversion.predict(predict_value(value, rows, "value"), "chance")
+    pairs = both[1].predict(predict_value(both[0], alone)).select("value", "predicted_cltv", "chance", "predicted_propensity")
+    found = np.array(pairs.collect())
+    assert np.allclose(found[:, ::2], found[:, 1::2], rtol=1e-9)
+    # Every level of the trees takes one job for both models, not one for each.
+    assert shared <= one + other - config.boosting_rounds * config.max_depth
