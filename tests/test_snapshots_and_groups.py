@@ -69,7 +69,7 @@ def test_models_are_loaded_for_equal_data_and_fitted_anew_for_changed_data(spark
     def refuse(*args):
         raise AssertionError("fitted again")
 
-    monkeypatch.setattr(modeling, "fit_value_model", refuse)
+    monkeypatch.setattr(modeling, "fit_both_models", refuse)
     again = ModelRun(RankingInputs(spark, str(tmp_path), config))
     assert again.metadata == recorded
     feed = spark.read.parquet(f"{small_folder}/txn_recent.parquet")
